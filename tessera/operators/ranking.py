@@ -5,6 +5,7 @@ operators avoid that: rows are range-partitioned on the sort key, each range buc
 by a window that stays inside the bucket, and per-bucket totals are turned into offsets by a
 window over the small table of bucket totals.  The result is exact and independent of the
 physical partitioning, provided the sort key is a total order (callers pass a tie-breaking key).
+The bucketed rows are written once to the shared checkpoint folder, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import reliable_checkpoint
+
 
 def _buckets(df: DataFrame, n: int | None) -> int:
     if n:
@@ -43,7 +46,9 @@ def ordered_running(
     names = dict(zip(vals, sums))
     staged = df.withColumns(vals)
     ranged = staged.repartitionByRange(_buckets(df, num_buckets), *[F.col(p) for p in part], *order_cols)
-    ranged = ranged.withColumn("__bucket", F.spark_partition_id())
+    # Bucket ids come from one sampled range partitioning; the checkpoint pins them so that the
+    # local numbering and the bucket totals below read the same assignment (a re-sample could differ).
+    ranged = reliable_checkpoint(ranged.withColumn("__bucket", F.spark_partition_id()))
     w_local = (Window.partitionBy("__bucket", *part).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumns({f"__l{k}": F.sum(k).over(w_local) for k in vals})

@@ -17,6 +17,28 @@ from tessera.functions.distributions import (
 from tessera.operators.ranking import average_rank
 
 
+def _aliased_columns(g: np.ndarray, tol: float = 1e-9) -> list[bool]:
+    """A column is aliased when it lies in the span of the earlier kept columns of the Gram matrix."""
+    kept: list[int] = []
+    out = []
+    for j in range(g.shape[0]):
+        if g[j, j] <= 0:
+            out.append(True)
+            continue
+        if kept:
+            gk = g[np.ix_(kept, kept)]
+            v = g[kept, j]
+            resid = g[j, j] - v @ np.linalg.solve(gk, v)
+        else:
+            resid = g[j, j]
+        if resid / g[j, j] < tol:
+            out.append(True)
+        else:
+            out.append(False)
+            kept.append(j)
+    return out
+
+
 def contingency_table(df: DataFrame, row: str, col: str) -> DataFrame:
     """Observed, expected and observed/expected for every pair of occurring levels.
 
@@ -138,9 +160,14 @@ def ols(df: DataFrame, response: Column, predictors: dict[str, Column], intercep
         for j in range(i, k + 1):
             m[i, j] = m[j, i] = float(row[f"s_{i}_{j}"] or 0.0)
     xtx, xty, yty = m[:k, :k], m[:k, k], m[k, k]
-    pinv = np.linalg.pinv(xtx, rcond=rcond)
-    beta = pinv @ xty
-    rank = int(np.linalg.matrix_rank(xtx))
+    # Equilibrate so that the pseudo-inverse threshold is relative to comparable column scales.
+    scale = np.where(np.diag(xtx) > 0, 1.0 / np.sqrt(np.where(np.diag(xtx) > 0, np.diag(xtx), 1.0)), 0.0)
+    g = xtx * np.outer(scale, scale)
+    aliased = _aliased_columns(g)
+    pinv_g = np.linalg.pinv(g, rcond=rcond, hermitian=True)
+    beta = scale * (pinv_g @ (scale * xty))
+    pinv = pinv_g * np.outer(scale, scale)
+    rank = k - int(sum(aliased))
     sse = float(max(yty - 2 * beta @ xty + beta @ xtx @ beta, 0.0))
     ybar = (m[0, k] / n) if intercept and n else 0.0
     sst = float(yty - n * ybar * ybar) if intercept else float(yty)
@@ -152,8 +179,7 @@ def ols(df: DataFrame, response: Column, predictors: dict[str, Column], intercep
     adj = 1 - (1 - r2) * (n - (1 if intercept else 0)) / dof_resid if dof_resid > 0 else float("nan")
     f_stat = ((sst - sse) / dof_model) / sigma2 if dof_model > 0 and sigma2 > 0 else float("nan")
     tcrit = t_quantile(0.975, dof_resid) if dof_resid > 0 else float("nan")
-    # A term is aliased when its column lies in the span of the others (zero pivot of the pinv basis).
-    null_space = np.abs(xtx @ pinv - np.eye(k)).sum(axis=0) > 1e-6 if k else []
+    null_space = aliased
     rows = []
     for i, term in enumerate(names or terms):
         b, s = float(beta[i]), float(se[i])
