@@ -215,22 +215,29 @@ def color_distance_spread(spark: SparkSession, data_dir: str, max_pixels: int =
                                         (F.max("delta_e") - F.min("delta_e")).alias("spread"))
 
 
-def feature_rows(spark: SparkSession, data_dir: str, edge: int = EDGE) -> DataFrame:
-    """Every labelled image with its status and, when usable, seven features."""
+def feature_rows(spark: SparkSession, data_dir: str, edge: int = EDGE, exclude_near_edge: bool = False) -> DataFrame:
+    """Every labelled image with its status and, when usable, seven features.
+
+    ``near_edge`` (a lesion pixel within ``edge`` pixels of the frame) is always reported; with
+    ``exclude_near_edge`` such images get status 'near_edge' instead of 'ok'.  Exclusion is off by
+    default: on small images nearly every lesion comes that close to the frame.
+    """
     labels = label_table(spark, data_dir)
     imgs = images(spark, data_dir)
     shapes = Shapes(imgs, edge).features()
     colours = Colours(imgs).features()
     status = (F.when(~F.col("has_image"), "no_image").when(F.col("compactness").isNull(), "no_mask")
-              .when(F.col("near_edge") & F.lit(edge > 0), "near_edge").when(F.col("sd_hue").isNull(), "no_colour")
+              .when(F.col("near_edge") & F.lit(exclude_near_edge), "near_edge")
+              .when(F.col("irregularity").isNull(), "short_border").when(F.col("sd_hue").isNull(), "no_colour")
               .otherwise("ok"))
     out = labels.join(shapes, "image_id", "left").join(colours, "image_id", "left").withColumn("status", status)
-    return out.select("image_id", "split", "class", "status", *SHAPE_FEATURES, *COLOUR_FEATURES)
+    return out.select("image_id", "split", "class", "status", "near_edge", *SHAPE_FEATURES, *COLOUR_FEATURES)
 
 
-def lesion_feature_table(spark: SparkSession, data_dir: str, edge: int = EDGE) -> DataFrame:
+def lesion_feature_table(spark: SparkSession, data_dir: str, edge: int = EDGE,
+                         exclude_near_edge: bool = False) -> DataFrame:
     """Whole lesion job: writes the per-image status table and returns the usable feature rows."""
-    table = storage.write_and_reload(feature_rows(spark, data_dir, edge), "lesion_feature_status")
+    table = storage.write_and_reload(feature_rows(spark, data_dir, edge, exclude_near_edge), "lesion_feature_status")
     return table.where(F.col("status") == "ok").drop("status")
 
 
