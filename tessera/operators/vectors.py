@@ -1,0 +1,124 @@
+"""Sparse document vectors for MLlib: n-gram count and TF-IDF featurizers, and text classifiers.
+
+The featurizers are fitted on training documents only and applied to any documents.  Everything
+runs in the JVM: MLlib's ``CountVectorizer`` builds the vocabulary and sparse counts, its ``IDF``
+gives ln((1 + m) / (1 + df)), the extra + 1 of the smoothed weighting is applied by an
+``ElementwiseProduct`` and rows are L2-normalised by a ``Normalizer``.  The weights equal those of
+:func:`tessera.operators.text.tfidf`, which keeps the same numbers as a long table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tessera.functions.text import ngrams
+from tessera.operators.models import fit_predict_binary
+
+# CountVectorizer keeps the most frequent terms up to this many; set far above any vocabulary
+# met in practice, so that no training term is dropped.
+VOCABULARY_LIMIT = 1 << 28
+# Penalties tried for logistic regression; TF-IDF rows have unit length, so useful weights are large.
+LOGISTIC_PENALTIES = [1e-6, 1e-5, 1e-4, 1e-3]
+
+
+def term_array(tokens: Column, orders: Sequence[int]) -> Column:
+    """All n-grams of the given orders of a token array, in one array."""
+    return F.flatten(F.array(*[ngrams(tokens, n) for n in orders]))
+
+
+class Featurizer:
+    """A fitted count or TF-IDF featurizer: ``transform(df)`` adds the vector column ``out``."""
+
+    def __init__(self, terms: str, out: str, counter, scaler=None, normalizer=None):
+        self.terms, self.out = terms, out
+        self.counter, self.scaler, self.normalizer = counter, scaler, normalizer
+
+    @property
+    def vocabulary_size(self) -> int:
+        return len(self.counter.vocabulary)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        v = self.counter.transform(df)
+        if self.scaler is not None:
+            v = self.normalizer.transform(self.scaler.transform(v)).drop("__tf", "__w")
+        return v
+
+
+def fit_counts(train: DataFrame, terms: str, out: str = "features") -> Featurizer:
+    """Raw term counts over the training vocabulary."""
+    cv = CountVectorizer(inputCol=terms, outputCol=out, vocabSize=VOCABULARY_LIMIT, minDF=1.0).fit(train)
+    return Featurizer(terms, out, cv)
+
+
+def fit_tfidf(train: DataFrame, terms: str, out: str = "features") -> Featurizer:
+    """L2-normalised count × (ln((1 + m) / (1 + df)) + 1) with m and df from ``train``."""
+    cv = CountVectorizer(inputCol=terms, outputCol="__tf", vocabSize=VOCABULARY_LIMIT, minDF=1.0).fit(train)
+    idf = IDF(inputCol="__tf", outputCol="__idf", minDocFreq=0).fit(cv.transform(train))
+    scale = ElementwiseProduct(scalingVec=DenseVector(idf.idf.toArray() + 1.0), inputCol="__tf", outputCol="__w")
+    return Featurizer(terms, out, cv, scale, Normalizer(p=2.0, inputCol="__w", outputCol=out))
+
+
+def classifier(name: str, n_train: int):
+    """The text classifiers: multinomial naive Bayes (add-one smoothing), L2-regularised logistic
+    regression whose penalty is picked on a held-out quarter of the training rows, and a linear SVM
+    with hinge loss (penalty 1 / n, that is C = 1)."""
+    if name == "naive_bayes":
+        return NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label", featuresCol="features")
+    if name == "logistic":
+        lr = LogisticRegression(standardization=False, maxIter=100, labelCol="label", featuresCol="features")
+        grid = ParamGridBuilder().addGrid(lr.regParam, LOGISTIC_PENALTIES).build()
+        return TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, parallelism=3, seed=7,
+                                    evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+    if name == "linear_svm":
+        return LinearSVC(regParam=1.0 / max(n_train, 1), standardization=False, maxIter=100, labelCol="label",
+                         featuresCol="features")
+    raise ValueError(f"unknown classifier {name!r}")
+
+
+def fit_and_predict(name: str, train: DataFrame, test: DataFrame, n_train: int,
+                    prob: str | None = None) -> DataFrame:
+    return fit_predict_binary(classifier(name, n_train), train, test, "label", prob)
+
+
+def run_parallel(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark fits from several driver threads, so small jobs overlap on the cluster."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
+def latent_components(df: DataFrame, key: str, features: str, k: int) -> DataFrame:
+    """Rows projected on the top-k right singular vectors of the (uncentred) matrix of ``features``:
+    (key, components) with components = U·Σ of a truncated SVD.  Each component's sign is fixed so
+    that its largest loading is positive.  ``key`` must be a long id.
+
+    MLlib's distributed ARPACK solver does the decomposition; only the k right singular vectors
+    (vocabulary × k) reach the driver.
+    """
+    old_api = MLUtils.convertVectorColumnsFromML(df.select(key, features), features)
+    mat = IndexedRowMatrix(old_api.rdd.map(lambda r: IndexedRow(r[0], r[1])))
+    # ARPACK passes over the rows many times; keep the JVM-side rows cached so that each pass
+    # reads memory instead of re-running the conversion above.
+    jrows = mat._java_matrix_wrapper._java_model.rows()
+    jrows.persist(jrows.getStorageLevel().MEMORY_AND_DISK())
+    v = mat.computeSVD(k, computeU=False).V.toArray()
+    signs = np.where(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])] >= 0, 1.0, -1.0)
+    flipped = DenseMatrix(v.shape[0], v.shape[1], (v * signs).flatten(order="F").tolist())
+    proj = mat.multiply(flipped).rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
+    out = df.sparkSession.createDataFrame(proj, f"{key} bigint, components array<double>")
+    jrows.unpersist(False)
+    return out
