@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import quality, stats, summaries
-from tessera.sources import storage
+from tessera.sources import loads, storage
 from tessera.sources.tables import read_table
 
 ACCIDENT_CODES = [
@@ -84,6 +84,35 @@ def accident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_and_reload(clean, "accidents_clean", partition_by=["year"]).select(*CLEAN_ACCIDENT_COLUMNS)
 
 
+def yearly_rows(raw: DataFrame) -> DataFrame:
+    """Raw accident rows with ``year``: the calendar year of the parsed date (null if unparsable)."""
+    return raw.withColumn("year", F.year(parsed_date()))
+
+
+def load_yearly_files(spark: SparkSession, data_dir: str, store: str, files=None) -> list:
+    """Load each yearly accident file (one ``report_year``) into ``store`` partitioned by year,
+    skipping files already loaded; returns the files written by this call."""
+    return loads.load_files(yearly_rows(read_table(spark, data_dir, "accidents")), "report_year", store,
+                            ["year"], files)
+
+
+def yearly_load_report(spark: SparkSession, store: str) -> DataFrame:
+    """Per (file, calendar year) of the store: rows, distinct accidents, repeats, late flag."""
+    rows = spark.read.parquet(store)
+    agg = rows.groupBy(F.col("report_year").cast("int").alias("report_year"), F.col("year").cast("int").alias("year")) \
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("accident_index").alias("accidents"))
+    return agg.select("report_year", "year", "rows", "accidents", (F.col("rows") - F.col("accidents")).alias("repeats"),
+                      F.coalesce(F.col("year") < F.col("report_year"), F.lit(False)).alias("late"))
+
+
+def accident_yearly_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load every yearly file into a year-partitioned store (restartable per file) and account
+    for rows, repeated records and late rows per file and year."""
+    store = store or storage.new_path(spark, "accidents_by_year")
+    load_yearly_files(spark, data_dir, store)
+    return yearly_load_report(spark, store)
+
+
 def _child_ingest(spark: SparkSession, data_dir: str, table: str, sentinels: list[str],
                   key: list[str]) -> DataFrame:
     child = read_table(spark, data_dir, table)
@@ -423,3 +452,11 @@ SELECT r.accident_severity, c.speed_limit, coalesce(o.observed, 0) AS observed,
   coalesce(o.observed, 0) / (rt * ct / (SELECT count(*) FROM a)) AS ratio
 FROM r CROSS JOIN c LEFT JOIN o ON o.accident_severity = r.accident_severity AND o.speed_limit = c.speed_limit
 """
+
+ACCIDENT_YEARLY_LOAD_SQL = """
+SELECT report_year, year(try_strptime(accident_date, '%d/%m/%Y'))::INTEGER AS year, count(*)::BIGINT AS rows,
+       count(DISTINCT accident_index)::BIGINT AS accidents,
+       (count(*) - count(DISTINCT accident_index))::BIGINT AS repeats,
+       coalesce(year(try_strptime(accident_date, '%d/%m/%Y')) < report_year, false) AS late
+FROM accidents GROUP BY ALL
+"""
