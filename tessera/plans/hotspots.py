@@ -47,7 +47,7 @@ def centroids_of(clusters: DataFrame) -> DataFrame:
 
 def recurring_of(centroids: DataFrame) -> DataFrame:
     """Cluster the centroids of all years; the hotspot id is ``year:cluster`` of its smallest core."""
-    pts = centroids.withColumn("cid", F.struct("year", "cluster"))
+    pts = centroids.select(F.struct("year", "cluster").alias("cid"), "latitude", "longitude")
     members = dbscan(pts, "cid", RADIUS_M, RECURRING_MIN_CENTROIDS)
     members = members.select(
         F.concat_ws(":", F.col("cluster.year").cast("string"), F.col("cluster.cluster")).alias("hotspot"),
@@ -115,11 +115,13 @@ def hotspot_map_layer(spark: SparkSession, data_dir: str, year: int = MAP_YEAR)
     pts = storage.write_and_reload(pts, f"map_layer_{year}")
     numbers = pts.select("cluster").distinct().withColumn(
         "cluster_number", (F.row_number().over(Window.orderBy("cluster")) - 1).cast("int"))
-    centre = pts.agg(F.avg("latitude").alias("centre_latitude"), F.avg("longitude").alias("centre_longitude"))
-    out = pts.join(numbers, "cluster").withColumn("__k", F.lit(1)).join(centre.withColumn("__k", F.lit(1)), "__k")
+    # The layer's centre is two numbers: fetch them once and attach them as literals.
+    lat, lon = pts.agg(F.avg("latitude"), F.avg("longitude")).first()
+    out = pts.join(numbers, "cluster")
     return out.select("accident_index", "latitude", "longitude", "cluster_number",
                       F.pmod(F.col("cluster_number"), F.lit(10)).cast("int").alias("colour_class"),
-                      "centre_latitude", "centre_longitude")
+                      F.lit(lat).cast("double").alias("centre_latitude"),
+                      F.lit(lon).cast("double").alias("centre_longitude"))
 
 
 def hotspot_job(spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2019) -> DataFrame:
