@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -104,6 +104,56 @@ def ciede2000(l1: Column, a1: Column, b1: Column, l2: Column, a2: Column, b2: Co
     return F.sqrt(tl * tl + tc * tc + th * th + rt * tc * th)
 
 
+def with_ciede2000(df: DataFrame, lab1: tuple[str, str, str], lab2: tuple[str, str, str], out: str) -> DataFrame:
+    """Add ``out`` = CIEDE2000 difference between two L*a*b* colours held in named columns.
+
+    The formula reuses its intermediate terms many times; written as one nested Column it grows
+    exponentially with the size of its inputs.  Here every intermediate term is a named column
+    of a projection stage, so each is computed once per row and the plan stays small.
+    """
+    l1, a1, b1 = (F.col(c).cast("double") for c in lab1)
+    l2, a2, b2 = (F.col(c).cast("double") for c in lab2)
+    c = F.col
+    st = df.withColumns({"__de_l1": l1, "__de_a1": a1, "__de_b1": b1, "__de_l2": l2, "__de_a2": a2, "__de_b2": b2})
+    st = st.withColumn("__de_cbar7", F.pow((F.sqrt(c("__de_a1") ** 2 + c("__de_b1") ** 2)
+                                            + F.sqrt(c("__de_a2") ** 2 + c("__de_b2") ** 2)) / 2.0, 7))
+    st = st.withColumn("__de_g", 0.5 * (1.0 - F.sqrt(c("__de_cbar7") / (c("__de_cbar7") + 25.0 ** 7))))
+    st = st.withColumns({"__de_a1p": (1.0 + c("__de_g")) * c("__de_a1"), "__de_a2p": (1.0 + c("__de_g")) * c("__de_a2")})
+
+    def hue(bb: Column, ap: Column) -> Column:
+        return F.when((bb == 0) & (ap == 0), F.lit(0.0)).otherwise(F.pmod(F.degrees(F.atan2(bb, ap)), F.lit(360.0)))
+
+    st = st.withColumns({
+        "__de_c1p": F.sqrt(c("__de_a1p") ** 2 + c("__de_b1") ** 2),
+        "__de_c2p": F.sqrt(c("__de_a2p") ** 2 + c("__de_b2") ** 2),
+        "__de_h1p": hue(c("__de_b1"), c("__de_a1p")), "__de_h2p": hue(c("__de_b2"), c("__de_a2p"))})
+    zero_c = (c("__de_c1p") * c("__de_c2p")) == 0
+    diff = c("__de_h2p") - c("__de_h1p")
+    hsum = c("__de_h1p") + c("__de_h2p")
+    st = st.withColumns({
+        "__de_dhp": (F.when(zero_c, F.lit(0.0)).when(F.abs(diff) <= 180, diff)
+                     .when(diff > 180, diff - 360.0).otherwise(diff + 360.0)),
+        "__de_cbarp": (c("__de_c1p") + c("__de_c2p")) / 2.0,
+        "__de_lm50": F.pow((c("__de_l1") + c("__de_l2")) / 2.0 - 50.0, 2),
+        "__de_hbar": (F.when(zero_c, hsum).when(F.abs(c("__de_h1p") - c("__de_h2p")) <= 180, hsum / 2.0)
+                      .when(hsum < 360, (hsum + 360.0) / 2.0).otherwise((hsum - 360.0) / 2.0))})
+    hbar = c("__de_hbar")
+    st = st.withColumns({
+        "__de_t": (1.0 - 0.17 * _cos_deg(hbar - 30.0) + 0.24 * _cos_deg(2.0 * hbar)
+                   + 0.32 * _cos_deg(3.0 * hbar + 6.0) - 0.20 * _cos_deg(4.0 * hbar - 63.0)),
+        "__de_dtheta": 30.0 * F.exp(-F.pow((hbar - 275.0) / 25.0, 2)),
+        "__de_rc": 2.0 * F.sqrt(F.pow(c("__de_cbarp"), 7) / (F.pow(c("__de_cbarp"), 7) + 25.0 ** 7)),
+        "__de_tl": (c("__de_l2") - c("__de_l1")) / (1.0 + 0.015 * c("__de_lm50") / F.sqrt(20.0 + c("__de_lm50"))),
+        "__de_tc": (c("__de_c2p") - c("__de_c1p")) / (1.0 + 0.045 * c("__de_cbarp")),
+        "__de_dHp": 2.0 * F.sqrt(c("__de_c1p") * c("__de_c2p")) * F.sin(F.radians(c("__de_dhp") / 2.0))})
+    st = st.withColumns({
+        "__de_th": c("__de_dHp") / (1.0 + 0.015 * c("__de_cbarp") * c("__de_t")),
+        "__de_rt": -F.sin(F.radians(2.0 * c("__de_dtheta"))) * c("__de_rc")})
+    st = st.withColumn(out, F.sqrt(c("__de_tl") ** 2 + c("__de_tc") ** 2 + c("__de_th") ** 2
+                                   + c("__de_rt") * c("__de_tc") * c("__de_th")))
+    return st.drop(*[n for n in st.columns if n.startswith("__de_")])
+
+
 # Exact sines and cosines of the six rotation angles 30°, 60°, ..., 180°, so that points lying
 # exactly half a pixel from the rotated centre line round the same way on every platform.
 ROTATIONS = [

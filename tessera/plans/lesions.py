@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.color import ciede2000, rgb_to_lab
+from tessera.functions.color import with_ciede2000
 from tessera.operators import images as im
 from tessera.operators import sampling, summaries
 from tessera.operators.summaries import order_statistics, position_spec
@@ -206,10 +206,8 @@ def color_distance_spread(spark: SparkSession, data_dir: str, max_pixels: int =
     c = Colours(imgs)
     whole = (c.cropped.where(F.col("m") == 1).groupBy("image_id")
              .agg(*[F.avg(x).alias(f"i{x}") for x in ("r", "g", "b")]))
-    seg_lab = rgb_to_lab(F.col("r"), F.col("g"), F.col("b"))
-    img_lab = rgb_to_lab(F.col("ir"), F.col("ig"), F.col("ib"))
-    d = ciede2000(*seg_lab, *img_lab)
-    dist = c.regions.join(whole, "image_id").select("image_id", d.alias("delta_e"))
+    pairs = im.with_lab(im.with_lab(c.regions.join(whole, "image_id"), "r", "g", "b", "s_"), "ir", "ig", "ib", "i_")
+    dist = with_ciede2000(pairs, ("s_L", "s_A", "s_B"), ("i_L", "i_A", "i_B"), "delta_e").select("image_id", "delta_e")
     return dist.groupBy("image_id").agg(F.count(F.lit(1)).alias("segments"), F.min("delta_e").alias("min_delta_e"),
                                         F.max("delta_e").alias("max_delta_e"),
                                         (F.max("delta_e") - F.min("delta_e")).alias("spread"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.color import ciede2000, rgb_to_hsv
+from tessera.functions.color import ciede2000, rgb_to_hsv, with_ciede2000
 from tessera.operators import images as im
 from tessera.plans import lesions as L
 from tests.oracle import assert_matches
@@ -119,6 +119,10 @@ def test_hsv_and_ciede2000_hand_worked(spark):
     de = ciede2000(*[F.col(c) for c in ("l1", "a1", "b1", "l2", "a2", "b2")])
     for r in lab.select(de.alias("de"), "d").collect():
         assert round(r.de, 4) == r.d
+    staged = with_ciede2000(lab, ("l1", "a1", "b1"), ("l2", "a2", "b2"), "de")
+    assert staged.columns == lab.columns + ["de"]
+    for r in staged.collect():
+        assert round(r.de, 4) == r.d
 
 
 def test_lesion_sample_is_exact_and_repeatable(spark, sf001):
