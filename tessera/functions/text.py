@@ -105,16 +105,25 @@ def unmatched_count(text: Column) -> Column:
 
 
 def lookup_words(text: Column, lexicon: Mapping[str, str], lower_key: bool = False,
-                 separator: str = r"(?U)\s+") -> Column:
+                 separator: str = r"(?U)\s+", candidate: str | None = None) -> Column:
     """Replace every whole word found in ``lexicon`` by its value and rejoin with single spaces.
 
     With ``lower_key`` the lower-cased word is looked up.  Words are split on ``separator``.
+    A map lookup scans the lexicon's keys, so for a large lexicon pass ``candidate``, a pattern
+    that every key matches: only matching words are looked up.
     """
     if not lexicon:
         return text
     table = F.map_from_arrays(F.lit(list(lexicon)), F.lit(list(lexicon.values())))
     parts = F.filter(F.split(text, separator), lambda w: F.length(w) > 0) if separator != " " else F.split(text, " ")
-    return F.array_join(F.transform(parts, lambda w: F.coalesce(table[F.lower(w) if lower_key else w], w)), " ")
+
+    def replace(w: Column) -> Column:
+        found = table[F.lower(w) if lower_key else w]
+        if candidate is not None:
+            found = F.when(w.rlike(candidate), found)
+        return F.coalesce(found, w)
+
+    return F.array_join(F.transform(parts, replace), " ")
 
 
 # Code point blocks treated as emoji (pictographs, emoticons, transport, supplemental symbols,
@@ -145,7 +154,9 @@ def split_emoji(text: Column, blocks: Iterable[tuple[int, int]] = EMOJI_BLOCKS)
 
 def emoji_to_words(text: Column, names: Mapping[str, str] | None = None) -> Column:
     """Space out emoji, then replace each whole-word emoji by its name."""
-    return lookup_words(split_emoji(text), names if names is not None else emoji_names())
+    if names is None:
+        return lookup_words(split_emoji(text), emoji_names(), candidate=f"^{emoji_class()}$")
+    return lookup_words(split_emoji(text), names)
 
 
 # A small default emoticon lexicon (case-sensitive).  The last three entries are fixed overrides.
