@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import quality, stats, summaries
-from tessera.sources import loads, storage
-from tessera.sources.tables import read_table
+from tessera.sources import files, loads, storage
+from tessera.sources.tables import SCHEMAS, read_table
 
 ACCIDENT_CODES = [
     "accident_severity", "number_of_vehicles", "number_of_casualties", "day_of_week",
@@ -113,6 +113,14 @@ def accident_yearly_load(spark: SparkSession, data_dir: str, store: str | None =
     return yearly_load_report(spark, store)
 
 
+def accident_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw accident table as header CSV, as delivered, and read it back with the
+    sentinel-aware CSV reader: every ``-1`` field and every empty field comes back as NULL."""
+    path = storage.new_path(spark, "accidents_csv")
+    files.write_csv(read_table(spark, data_dir, "accidents"), path)
+    return files.read_sentinel_csv(spark, path, SCHEMAS["accidents"])
+
+
 def _child_ingest(spark: SparkSession, data_dir: str, table: str, sentinels: list[str],
                   key: list[str]) -> DataFrame:
     child = read_table(spark, data_dir, table)
@@ -460,3 +468,17 @@ SELECT report_year, year(try_strptime(accident_date, '%d/%m/%Y'))::INTEGER AS ye
        coalesce(year(try_strptime(accident_date, '%d/%m/%Y')) < report_year, false) AS late
 FROM accidents GROUP BY ALL
 """
+
+ACCIDENT_CSV_ROUND_TRIP_SQL = """
+SELECT accident_index, longitude, latitude, nullif(police_force, -1) AS police_force,
+  nullif(accident_severity, -1) AS accident_severity, nullif(number_of_vehicles, -1) AS number_of_vehicles,
+  nullif(number_of_casualties, -1) AS number_of_casualties, nullif(accident_date, '') AS accident_date,
+  nullif(day_of_week, -1) AS day_of_week, nullif(accident_time, '') AS accident_time,
+  nullif(local_authority_district, -1) AS local_authority_district,
+  nullif(nullif(local_authority_highway, '-1'), '') AS local_authority_highway, nullif(road_type, -1) AS road_type,
+  nullif(speed_limit, -1) AS speed_limit, nullif(junction_detail, -1) AS junction_detail,
+  nullif(light_conditions, -1) AS light_conditions, nullif(weather_conditions, -1) AS weather_conditions,
+  nullif(road_surface_conditions, -1) AS road_surface_conditions,
+  nullif(urban_or_rural_area, -1) AS urban_or_rural_area, nullif(report_year, -1) AS report_year
+FROM accidents
+"""
