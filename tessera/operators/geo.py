@@ -102,7 +102,9 @@ def dbscan(
     """
     part = list(partition_by)
     la, lo = coords
-    pts = points.select(*part, id_col, la, lo).where(F.col(la).isNotNull() & F.col(lo).isNotNull())
+    # The points are materialized once: they are joined back to their collapsed locations on the
+    # coordinates, and coordinates computed twice (e.g. averages) may differ in the last bit.
+    pts = reliable_checkpoint(points.select(*part, id_col, la, lo).where(F.col(la).isNotNull() & F.col(lo).isNotNull()))
     locs = pts.groupBy(*part, la, lo).agg(F.count(F.lit(1)).alias("w"), F.min(id_col).alias("loc"))
     locs = reliable_checkpoint(locs)
     right = locs.select(*part, F.col("loc").alias("nbr"), F.col("w").alias("nw"),
