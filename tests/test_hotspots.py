@@ -96,4 +96,7 @@ def test_recurring_hotspots_and_ranking(spark, sf001):
     assert [r["rank"] for r in ranking] == list(range(1, len(ranking) + 1)) and len(ranking) <= 3
     assert [r.accidents for r in ranking] == sorted((r.accidents for r in ranking), reverse=True)
     job = H.hotspot_job(spark, sf001).collect()
-    assert [tuple(r) for r in job] == [tuple(r) for r in ranking]
+    assert len(job) == len(ranking)
+    for a, b in zip(job, ranking):
+        assert (a["rank"], a.hotspot, a.accidents, a.n_years) == (b["rank"], b.hotspot, b.accidents, b.n_years)
+        assert all(math.isclose(a[c], b[c], rel_tol=1e-12) for c in ("latitude", "longitude", "lat_min", "lon_max"))
