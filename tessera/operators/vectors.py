@@ -32,7 +32,7 @@ from tessera.operators.models import fit_predict_binary
 # met in practice, so that no training term is dropped.
 VOCABULARY_LIMIT = 1 << 28
 # Penalties tried for logistic regression; TF-IDF rows have unit length, so useful weights are large.
-LOGISTIC_PENALTIES = [1e-6, 1e-5, 1e-4, 1e-3]
+LOGISTIC_PENALTIES = [1e-6, 1e-5, 1e-4]
 
 
 def term_array(tokens: Column, orders: Sequence[int]) -> Column:
