@@ -199,8 +199,10 @@ def choropleth_classes(spark: SparkSession, data_dir: str, classes: int = 6) ->
 
 
 def _attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (an equi-join on a constant key)."""
-    return df.withColumn("__k", F.lit(1)).join(one_row.withColumn("__k", F.lit(1)), on="__k").drop("__k")
+    """Attach the values of a one-row aggregate to every row as literals, fetched once (a join on
+    a constant key would send every row to one partition)."""
+    row = one_row.first()
+    return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in one_row.schema.fields})
 
 
 DESCRIBE_COLUMNS = ["confirmed_addition", "hospitalized_addition", "deceased_addition", "temperature_c",
