@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import ordered_running
@@ -183,3 +183,30 @@ def midpoint_iqr(df: DataFrame, value: str, group_by: Sequence[str]) -> DataFram
         return spec
     q = order_statistics(df, value, {"q1": mid(0.25), "q3": mid(0.75)}, group_by)
     return q.select(*group_by, (F.col("q3") - F.col("q1")).alias("iqr"))
+
+
+def histogram(df: DataFrame, value: str, bins: int, group_by: Sequence[str] = (),
+              bounds: tuple[float, float] | None = None) -> DataFrame:
+    """Equal-width bin counts and shares of ``value`` per group, every bin present (zero-filled).
+
+    Bins split [lo, hi] into ``bins`` equal parts, the last one closed; ``bounds`` default to
+    the overall minimum and maximum (two numbers fetched once).  Nulls are skipped.
+    Returns group_by..., bin (0-based), lower, upper, count, share.
+    """
+    part = list(group_by)
+    vals = df.where(F.col(value).isNotNull()).select(*part, F.col(value).cast("double").alias("__v"))
+    lo, hi = bounds if bounds is not None else vals.agg(F.min("__v"), F.max("__v")).first()
+    if lo is None:
+        return vals.select(*part, F.lit(0).alias("bin"), F.lit(0.0).alias("lower"), F.lit(0.0).alias("upper"),
+                           F.lit(0).cast("long").alias("count"), F.lit(0.0).alias("share")).limit(0)
+    width = (hi - lo) / bins if hi > lo else 1.0
+    b = F.least(F.floor((F.col("__v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    counts = vals.where(F.col("__v").between(lo, hi)).groupBy(*part, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("__c"))
+    groups = vals.select(*part).distinct() if part else vals.sparkSession.range(1).select()
+    grid = groups.select(*part, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = grid.join(counts, [*part, "bin"], "left").withColumn("count", F.coalesce("__c", F.lit(0)).cast("long"))
+    total = F.sum("count").over(Window.partitionBy(*part)) if part else F.sum("count").over(Window.partitionBy())
+    return full.select(*part, "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
+                       (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"), "count",
+                       F.when(total > 0, F.col("count") / total).otherwise(F.lit(0.0)).alias("share"))

@@ -121,6 +121,13 @@ def accident_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_sentinel_csv(spark, path, SCHEMAS["accidents"])
 
 
+def casualty_age_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Casualty ages (missing codes left out) in equal-width bins over the observed range, per
+    casualty severity, with every bin present: the numbers behind age histograms."""
+    cas = quality.sentinel_to_null(read_table(spark, data_dir, "casualties"), ["age_of_casualty"])
+    return summaries.histogram(cas, "age_of_casualty", bins, ["casualty_severity"])
+
+
 def _child_ingest(spark: SparkSession, data_dir: str, table: str, sentinels: list[str],
                   key: list[str]) -> DataFrame:
     child = read_table(spark, data_dir, table)
@@ -482,3 +489,16 @@ SELECT accident_index, longitude, latitude, nullif(police_force, -1) AS police_f
   nullif(urban_or_rural_area, -1) AS urban_or_rural_area, nullif(report_year, -1) AS report_year
 FROM accidents
 """
+
+CASUALTY_AGE_HISTOGRAM_SQL = """
+WITH v AS (SELECT casualty_severity, nullif(age_of_casualty, -1)::DOUBLE AS x FROM casualties
+           WHERE nullif(age_of_casualty, -1) IS NOT NULL),
+w AS (SELECT min(x) AS lo, CASE WHEN max(x) > min(x) THEN (max(x) - min(x)) / 10 ELSE 1.0 END AS width FROM v),
+b AS (SELECT casualty_severity, least(floor((x - lo) / width), 9)::INTEGER AS bin FROM v, w),
+grid AS (SELECT casualty_severity, unnest(range(10)) AS bin FROM (SELECT DISTINCT casualty_severity FROM v)),
+c AS (SELECT casualty_severity, bin, count(*) AS n FROM b GROUP BY ALL)
+SELECT grid.casualty_severity, grid.bin::INTEGER AS bin, lo + grid.bin * width AS lower,
+       lo + (grid.bin + 1) * width AS upper, coalesce(n, 0)::BIGINT AS count,
+       coalesce(n, 0) / sum(coalesce(n, 0)) OVER (PARTITION BY grid.casualty_severity) AS share
+FROM grid LEFT JOIN c USING (casualty_severity, bin), w
+"""

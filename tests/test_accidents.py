@@ -72,3 +72,16 @@ def test_null_profile_counts_sentinels(spark):
     from tessera.operators.quality import null_profile
     got = {r.column_name: r.n_missing for r in null_profile(df).collect()}
     assert got == {"a": 2, "b": 2, "c": 2}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_casualty_age_histogram_matches_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_matches(A.casualty_age_histogram(spark, d), d, A.CASUALTY_AGE_HISTOGRAM_SQL)
+
+
+def test_histogram_closes_the_last_bin_and_fills_empty_bins(spark):
+    from tessera.operators.summaries import histogram
+    df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("a", 10.0), ("b", 5.0), ("b", None)], "g string, x double")
+    got = {(r.g, r.bin): r["count"] for r in histogram(df, "x", 4, ["g"]).collect()}
+    assert got == {("a", 0): 1, ("a", 1): 0, ("a", 2): 0, ("a", 3): 2, ("b", 0): 0, ("b", 1): 0, ("b", 2): 1, ("b", 3): 0}
