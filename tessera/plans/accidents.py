@@ -128,6 +128,13 @@ def casualty_age_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -
     return summaries.histogram(cas, "age_of_casualty", bins, ["casualty_severity"])
 
 
+def accident_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean accident with each coded condition column's codebook label beside the code
+    (NULL where the code is missing or unknown to the codebook)."""
+    acc = clean_accidents(spark, data_dir).select("accident_index", *FREQUENCY_VARIABLES)
+    return quality.decode_codes(acc, read_table(spark, data_dir, "codebook"), FREQUENCY_VARIABLES)
+
+
 def _child_ingest(spark: SparkSession, data_dir: str, table: str, sentinels: list[str],
                   key: list[str]) -> DataFrame:
     child = read_table(spark, data_dir, table)
@@ -502,3 +509,20 @@ SELECT grid.casualty_severity, grid.bin::INTEGER AS bin, lo + grid.bin * width A
        coalesce(n, 0) / sum(coalesce(n, 0)) OVER (PARTITION BY grid.casualty_severity) AS share
 FROM grid LEFT JOIN c USING (casualty_severity, bin), w
 """
+
+ACCIDENT_CODE_LABELS_SQL = f"""
+WITH c AS ({_CLEAN_ACCIDENTS_SQL}),
+book AS (SELECT variable, code, min(trim(label)) AS label FROM codebook GROUP BY ALL)
+SELECT c.accident_index, c.accident_severity, c.day_of_week, c.road_type, c.speed_limit, c.junction_detail, c.light_conditions, c.weather_conditions, c.road_surface_conditions, c.urban_or_rural_area,
+  b0.label AS accident_severity_label, b1.label AS day_of_week_label, b2.label AS road_type_label, b3.label AS speed_limit_label, b4.label AS junction_detail_label, b5.label AS light_conditions_label, b6.label AS weather_conditions_label, b7.label AS road_surface_conditions_label, b8.label AS urban_or_rural_area_label
+FROM c
+LEFT JOIN book b0 ON b0.variable = 'accident_severity' AND b0.code = c.accident_severity
+LEFT JOIN book b1 ON b1.variable = 'day_of_week' AND b1.code = c.day_of_week
+LEFT JOIN book b2 ON b2.variable = 'road_type' AND b2.code = c.road_type
+LEFT JOIN book b3 ON b3.variable = 'speed_limit' AND b3.code = c.speed_limit
+LEFT JOIN book b4 ON b4.variable = 'junction_detail' AND b4.code = c.junction_detail
+LEFT JOIN book b5 ON b5.variable = 'light_conditions' AND b5.code = c.light_conditions
+LEFT JOIN book b6 ON b6.variable = 'weather_conditions' AND b6.code = c.weather_conditions
+LEFT JOIN book b7 ON b7.variable = 'road_surface_conditions' AND b7.code = c.road_surface_conditions
+LEFT JOIN book b8 ON b8.variable = 'urban_or_rural_area' AND b8.code = c.urban_or_rural_area
+"""

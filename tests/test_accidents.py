@@ -85,3 +85,21 @@ def test_histogram_closes_the_last_bin_and_fills_empty_bins(spark):
     df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("a", 10.0), ("b", 5.0), ("b", None)], "g string, x double")
     got = {(r.g, r.bin): r["count"] for r in histogram(df, "x", 4, ["g"]).collect()}
     assert got == {("a", 0): 1, ("a", 1): 0, ("a", 2): 0, ("a", 3): 2, ("b", 0): 0, ("b", 1): 0, ("b", 2): 1, ("b", 3): 0}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_accident_code_labels_match_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_matches(A.accident_code_labels(spark, d), d, A.ACCIDENT_CODE_LABELS_SQL)
+
+
+def test_decode_codes_can_raise_on_unknown_codes(spark):
+    from tessera.operators.quality import decode_codes
+    # Made-up codebook with a duplicated pair spelled twice and a padded label.
+    book = spark.createDataFrame([("road_type", 1, " Roundabout"), ("road_type", 1, "Roundabout "),
+                                  ("road_type", 2, "One way")], "variable string, code int, label string")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), ("d", 9)], "id string, road_type int")
+    got = {r.id: r.road_type_label for r in decode_codes(rows, book, ["road_type"]).collect()}
+    assert got == {"a": "Roundabout", "b": "One way", "c": None, "d": None}
+    with pytest.raises(ValueError, match="road_type"):
+        decode_codes(rows, book, ["road_type"], on_unknown="raise")
