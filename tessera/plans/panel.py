@@ -177,6 +177,21 @@ def _region_rates(p: DataFrame) -> DataFrame:
     ).withColumn("per_100k", F.col("confirmed") / F.col("population") * 100000)
 
 
+def case_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel days ordered from most to fewest confirmed cases (ties by date and region), with each
+    day's position, the running total and the running share of all cases: how concentrated the
+    epidemic is in its worst day-region pairs.  The global order is numbered in range buckets,
+    never in one task."""
+    p = panel_frame(spark, data_dir).select("obs_date", "region_code", "confirmed_addition")
+    total = p.agg(F.sum("confirmed_addition")).first()[0] or 0
+    order = [F.col("confirmed_addition").desc(), F.col("obs_date").asc(), F.col("region_code").asc()]
+    ranked = ordered_running(p, order, position="position", sums={"running_total": F.col("confirmed_addition")})
+    return ranked.select("obs_date", "region_code", "confirmed_addition", F.col("position").cast("long"),
+                         F.col("running_total").cast("long"),
+                         (F.col("running_total") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+                         .alias("running_share"))
+
+
 def region_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by confirmed cases per 100,000 people over the whole period."""
     rates = _region_rates(panel_frame(spark, data_dir))
@@ -407,3 +422,14 @@ REJECT_OUTLIERS_SQL = f"""
 WITH p AS ({PANEL_BUILD_SQL}), s AS (SELECT avg(confirmed_addition) AS mu, stddev_pop(confirmed_addition) AS sd FROM p)
 SELECT obs_date, region_code, confirmed_addition FROM p, s WHERE abs(confirmed_addition - mu) < 2 * sd
 """
+
+CASE_CONCENTRATION_SQL = f"""
+WITH p AS ({PANEL_BUILD_SQL})
+SELECT obs_date, region_code, confirmed_addition,
+       row_number() OVER w::BIGINT AS position,
+       (sum(confirmed_addition) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS running_total,
+       sum(confirmed_addition) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(confirmed_addition) OVER () AS running_share
+FROM p
+WINDOW w AS (ORDER BY confirmed_addition DESC, obs_date, region_code)
+"""

@@ -86,3 +86,9 @@ def test_qq_points_are_sorted_and_complete(spark, sf001):
     assert [r.position for r in rows] == list(range(1, n + 1))
     assert all(a.sample <= b.sample for a, b in zip(rows, rows[1:]))
     assert abs(rows[n // 2].theoretical) < 0.01
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_case_concentration_matches_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_matches(P.case_concentration(spark, d), d, P.CASE_CONCENTRATION_SQL)
