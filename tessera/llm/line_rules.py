@@ -21,6 +21,7 @@ LEAST_LEFT = 50
 WINDOW = 5
 _BLANKS = "\t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
+_FILLED = r"[^\x20\x09-\x0D]"
 
 # Phrases of page furniture; they remove a line of at most 200 characters.
 BOILERPLATE = (
@@ -65,14 +66,13 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line passes every rule; blank lines pass."""
-    bare = _without(line, " " + _BLANKS)
-    size = F.length(bare)
-    symbols = size - F.length(_without(bare, _SYMBOLS + "{}=~^_\\"))
-    capitals = size - F.length(_without(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    marks = F.length(line) - F.length(_without(line, _SYMBOLS + "{}=~^_\\"))
+    symbols = line.rlike(r"[#*$%&|<>{}=~^_\\]") & (marks * 10 > F.length(line))
+    shouting = line.rlike("(?:[A-Z][^A-Za-z]*+){12}")
     navigation = line.rlike(r"(?:\s[|>»·]\s.*){3}")
     boilerplate = (F.length(line) <= 200) & line.rlike(rf"(?i)\b(?:{BOILERPLATE})\b")
-    stub = ~line.rlike(r"""[.!?:;…。"'”»)]\s*$""") & ~line.rlike(r"\S\s+\S+\s+\S+\s+\S+\s+\S")
-    return (size == 0) | ~((symbols * 10 > size) | ((size >= 12) & (capitals * 10 > size * 7)) | navigation | boilerplate | stub)
+    stub = ~line.rlike(r"""[.!?:;…。"'”»)]\s*$|\S\s+\S+\s+\S+\s+\S+\s+\S""")
+    return ~line.rlike(_FILLED) | ~(symbols | shouting | navigation | boilerplate | stub)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
@@ -85,17 +85,17 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     rows = docs.select("doc_id", F.coalesce(text.cast("string"), F.lit("")).alias("text"))
     rows = rows.select("doc_id", "text", words_of(text).alias("words"), F.split(text, "\n").alias("lines"))
-    filled = F.filter("lines", lambda line: F.length(_without(line, " " + _BLANKS)) > 0)
+    filled = F.filter("lines", lambda line: line.rlike(_FILLED))
+    symbols = F.when(text.rlike("[#*$%&|<>]"), F.length(text) - F.length(_without(text, _SYMBOLS))).otherwise(0)
     rows = rows.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.length(_without(text, " " + _BLANKS)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(_without(text, _SYMBOLS))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"),
         _let(filled, lambda f: F.size(f) - F.size(F.array_distinct(f))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.size("lines").alias("n_lines"), F.filter("lines", good_line).alias("good"))
+        F.size("lines").alias("n_lines"), F.length(text).alias("n_chars"), F.filter("lines", good_line).alias("good"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     clean = F.array_join("good", "\n")
-    left = F.length(_without(clean, " " + _BLANKS)) * 100 >= F.col("word_chars") * LEAST_LEFT
+    left = F.length(clean) * 100 >= F.col("n_chars") * LEAST_LEFT
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        failed.alias("base_failed"), (~failed & left).alias("kept"),
                        (F.col("n_lines") - F.size("good")).cast("long").alias("n_bad_lines"), clean.alias("clean_text"))

@@ -36,8 +36,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-LOOSE_EMAIL = r"""(?<![^\s@,;<>()"'])[^\s@,;<>()"']++@[^\s@,;<>()"']++"""
-LOOSE_NUMBER = r"(?<![0-9A-Za-z])[0-9](?:[ ().-]{0,2}[0-9]){7,}+(?![0-9A-Za-z])"
+LOOSE = (r"""(?<![^\s@,;<>()"'])[^\s@,;<>()"']++@[^\s@,;<>()"']++"""
+         r"|(?<![0-9A-Za-z])[0-9](?:[ ().-]{0,2}[0-9]){7,}+(?![0-9A-Za-z])")
 
 # Words that announce each kind, as found shortly before a span.
 CUES = (
@@ -87,7 +87,7 @@ def proposals(text: Column, base: Column) -> Column:
     def judged(s: Column) -> Column:
         found = s["found"]
         digits = F.length(_digits(found))
-        kind = (F.when(s["kind"] == 0, 0).when(found.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), 1)
+        kind = (F.when(found.contains("@"), 0).when(found.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), 1)
                 .when(digits >= 12, 2).otherwise(3))
         before = F.lower(F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))))
         after = F.substring(text, s["end"] + 1, F.lit(1))
@@ -102,7 +102,7 @@ def proposals(text: Column, base: Column) -> Column:
         return F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"), known.alias("known"),
                         F.array(*[f.cast("double") for f in features]).alias("features"))
 
-    return F.transform(F.concat(_spans(text, LOOSE_EMAIL, 0), _spans(text, LOOSE_NUMBER, 3)), judged)
+    return F.transform(_spans(text, LOOSE, 0), judged)
 
 
 @dataclass(frozen=True)
