@@ -7,7 +7,7 @@ made per word.  Equal words have equal 64-bit hashes on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +119,14 @@ def shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return value[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
+def byte_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function from starts and ends to the 64-bit hashes of these byte ranges of ``data``."""
+    total = np.zeros(len(data) + 1, _U)
+    np.cumsum(_BYTE[data] * _power_table(_BASE, len(data)), out=total[1:])
+    back = _power_table(_INVERSE, len(data) + 1)
+    return lambda starts, ends: (total[ends] - total[starts]) * back[starts]
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 target: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``target`` bytes of text, one row at least."""
