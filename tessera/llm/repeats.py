@@ -4,12 +4,14 @@ Sorting the suffixes of all texts would move a few hundred bytes for every byte
 each 200-byte window is represented by the smallest hash of the short strings inside it.  Equal
 windows have equal representatives, and neighbouring windows mostly share theirs, so a text becomes
 a short list of runs.  A run that occurs twice as a whole is repeated as a whole.  Where runs share
-the representative but differ, at the edges of a repeated passage, their windows are compared one
-by one.  All comparisons are grouped counts of 64-bit hashes, so no group has to fit in one task.
+the representative but differ, at the edges of a repeated passage, the windows of one run of each
+kind are compared: up to ``PACK`` kinds in one task, and more by a grouped count of window hashes,
+so no group has to fit in one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -24,6 +26,7 @@ from tessera.sources.tables import table_path
 
 LENGTH = 200
 SEED = 40
+PACK = 5000
 _U = np.uint64
 _TOP = np.iinfo(np.uint64).max
 
@@ -70,21 +73,60 @@ def _find_runs(length: int, seed: int):
     return run
 
 
-def _edge_windows(length: int):
-    """Hash of each window of the runs listed in ``edges`` (start, windows, kind) of each text."""
+def _edge_texts(length: int):
+    """Bytes of each run listed in ``edges`` (start, windows, kind, least, pack) of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, target=1 << 20):
             data, bounds = text_buffer(batch.column("text"))
-            hashed = byte_hasher(data)
             edges = batch.column("edges")
-            owner = np.repeat(np.arange(len(bounds) - 1), edges.value_lengths().to_numpy())
+            at = np.repeat(bounds[:-1], edges.value_lengths().to_numpy())
             flat = edges.flatten()
-            start, windows, kind = (flat.field(k).to_numpy() for k in range(3))
-            offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-            at = np.repeat(bounds[owner] + start, windows) + offset
-            value = mix(hashed(at, at + length))
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.repeat(kind, windows)), pa.array(offset.astype(np.int32))],
-                                             names=["value", "kind", "offset"])
+            start, windows = at + flat.field(0).to_numpy(), flat.field(1).to_numpy()
+            raw = data.tobytes()
+            texts = [raw[a:b] for a, b in zip(start.tolist(), (start + windows - 1 + length).tolist())]
+            yield pa.RecordBatch.from_arrays([flat.field(4), flat.field(3), flat.field(2), pa.array(texts, pa.binary())],
+                                             names=["pack", "least", "kind", "bytes"])
+    return run
+
+
+def _windows(kinds: np.ndarray, texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and offset of every window of the texts."""
+    sizes = np.array([len(t.as_buffer()) for t in texts], np.int64)
+    data = np.frombuffer(b"".join(t.as_buffer() for t in texts), np.uint8)
+    windows = sizes - length + 1
+    row = np.repeat(np.arange(len(kinds)), windows)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = np.repeat(np.cumsum(sizes) - sizes, windows) + offset
+    return mix(byte_hasher(data)(at, at + length)), row, offset
+
+
+def _shared_parts(length: int):
+    """Stretches of each run (offset, end) whose windows another run of the pack has as well."""
+    def run(table: pa.Table) -> pa.Table:
+        kinds = table.column("kind").to_numpy()
+        value, row, offset = _windows(kinds, table.column("bytes").combine_chunks(), length)
+        order = np.lexsort((row, value))
+        same = value[order][1:] == value[order][:-1]
+        hit = np.zeros(len(order), bool)
+        hit[order] = np.append(same, False) | np.append(False, same)
+        at = np.flatnonzero(hit)
+        first = np.append(True, (np.diff(at) > 1) | (np.diff(row[at]) > 0))[:len(at)]
+        last = np.append(first[1:], True)[:len(at)]
+        return pa.table({"kind": kinds[row[at[first]]], "offset": offset[at[first]].astype(np.int32),
+                         "end": (offset[at[last]] + length).astype(np.int32)})
+    return run
+
+
+def _spread_windows(length: int):
+    """One row per window of each run, for representatives with too many runs for one task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 2000):
+                part = batch.slice(k, 2000)
+                kinds = part.column("kind").to_numpy()
+                value, row, offset = _windows(kinds, part.column("bytes"), length)
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(kinds[row]), pa.array(offset.astype(np.int32))],
+                                                 names=["value", "kind", "offset"])
     return run
 
 
@@ -119,7 +161,7 @@ def _remove(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED, most: int = PACK) -> DataFrame:
     """Texts without their repeated parts, one row per document.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and
@@ -133,13 +175,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     mixed = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("runs")).where("runs > 1")
     kinds = write_and_reload(kinds.join(mixed, "least").withColumn("kind", F.xxhash64("least", "whole")), "run-kinds")
 
+    packs = math.ceil((kinds.count() + 1) / most)
+    pack = F.when(F.col("kinds") <= most, F.pmod(F.xxhash64("least"), F.lit(packs))).otherwise(-1)
     edges = (kinds.where("kinds > 1").groupBy("one.doc_id")
-             .agg(F.collect_list(F.struct("one.start", "one.windows", "kind")).alias("edges")))
-    windows = source.join(edges, "doc_id").mapInArrow(_edge_windows(length), "value long, kind long, offset int")
-    single = F.struct("kind", "offset")
-    shared = write_and_reload(windows.groupBy("value").agg(F.min(single).alias("low"), F.max(single).alias("high"))
-                              .where("low.kind <> high.kind").select("value"), "shared-windows")
-    part = (windows.join(shared, "value").select("kind", "offset", (F.col("offset") + length).alias("end")))
+             .agg(F.collect_list(F.struct("one.start", "one.windows", "kind", "least", pack.alias("pack"))).alias("edges")))
+    texts = write_and_reload(source.join(edges, "doc_id").mapInArrow(_edge_texts(length), "pack long, least long, kind long, bytes binary"), "edges")
+    packed = texts.where("pack >= 0").groupBy("pack").applyInArrow(_shared_parts(length), "kind long, offset int, end int")
+    windows = texts.where("pack < 0").mapInArrow(_spread_windows(length), "value long, kind long, offset int")
+    shared = windows.groupBy("value").agg(F.min("kind").alias("low"), F.max("kind").alias("high")).where("low <> high").select("value")
+    spread = windows.join(shared, "value").select("kind", "offset", (F.col("offset") + length).alias("end"))
+    part = packed.unionByName(spread)
 
     full = kinds.where("n > 1").select("kind", F.lit(0).alias("offset"), (F.col("one.windows") - 1 + length).alias("end"))
     pieces = part.unionByName(full).groupBy("kind").agg(F.collect_set(F.struct("offset", "end")).alias("pieces"))

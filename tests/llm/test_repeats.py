@@ -30,7 +30,7 @@ def test_matches_brute_force(spark):
             middle = middle[:cut] + "#" + middle[cut:]
         rows.append((k, text(rng.randint(0, 150)) + middle + text(rng.randint(0, 150)) + rng.choice(["", middle])))
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, start int, cuts string")
-    for length, seed in ((60, 12), (200, 40)):
-        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept_bytes)) for r in remove_repeats(docs, length, seed).collect()}
+    for length, seed, most in ((60, 12, 5000), (60, 12, 3), (200, 40, 5000)):
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept_bytes)) for r in remove_repeats(docs, length, seed, most).collect()}
         assert got == dict(expected(rows, length))
     assert remove_repeats(docs.limit(0)).count() == 0
