@@ -145,7 +145,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bl
     banded = sets.select("rep", F.explode("bands").alias("band"))
     hubs = (banded.groupBy("band").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").select("band", "hub"))
-    candidates = banded.join(hubs, "band").where("rep <> hub").select(F.col("rep").alias("src"), F.col("hub").alias("dst"))
+    # Each set is tied to the smallest of its hubs, and its other hubs to the same one: the same
+    # groups as with one edge per shared band, from about one edge per set.
+    near = (banded.join(hubs, "band").groupBy("rep").agg(F.min("hub").alias("dst"), F.collect_set("hub").alias("hubs"))
+            .select("dst", F.explode(F.array_union("hubs", F.array("rep"))).alias("src")))
+    candidates = near.where("src <> dst").select("src", "dst").distinct()
     groups = _components(candidates, "doc_id").withColumnRenamed("label", "grp")
 
     sizes = groups.groupBy("grp").agg(F.count(F.lit(1)).alias("members"))
