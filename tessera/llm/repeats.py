@@ -61,7 +61,8 @@ def _find_runs(length: int, seed: int):
             places = np.arange(len(data) - seed + 1)
             least = _sliding_min(mix(hashed(places, places + seed)), length - seed + 1)
             edge = np.ones(len(ok), bool)
-            edge[1:] = (least[1:] != least[:-1]) | ~ok[:-1] | np.isin(np.arange(1, len(ok)), bounds)
+            edge[1:] = (least[1:] != least[:-1]) | ~ok[:-1]
+            edge[bounds[bounds < len(ok)]] = True
             first = np.flatnonzero(edge & ok)
             stop = np.flatnonzero(np.append((edge | ~ok)[1:], True) & ok) + 1
             whole = mix(hashed(first, stop - 1 + length) + (stop - first).astype(_U))
@@ -105,7 +106,7 @@ def _shared_parts(length: int):
     def run(table: pa.Table) -> pa.Table:
         kinds = table.column("kind").to_numpy()
         value, row, offset = _windows(kinds, table.column("bytes").combine_chunks(), length)
-        order = np.lexsort((row, value))
+        order = np.argsort(value)
         same = value[order][1:] == value[order][:-1]
         hit = np.zeros(len(order), bool)
         hit[order] = np.append(same, False) | np.append(False, same)
