@@ -80,7 +80,7 @@ def _passage_vectors(column: pa.Array, idf: np.ndarray) -> np.ndarray:
 def latent_space(items: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Terms x rank matrix of leading right singular vectors of the passages' TF-IDF matrix."""
     wide = rank + 10
-    start = np.random.default_rng(7).standard_normal((_TERMS, wide)).astype(np.float32)
+    start = np.random.default_rng(7).standard_normal((_TERMS, wide), np.float32)
 
     def summed(step: Callable[[np.ndarray], np.ndarray], cells: int) -> np.ndarray:
         """Sum of ``step`` over all passages: each task adds up its own, then each block of rows is added."""
