@@ -49,9 +49,9 @@ def _code_point_char(code: Column) -> Column:
 
 def _decode_entity(piece: Column) -> Column:
     named = F.map_from_arrays(F.lit(list(_NAMED_ENTITIES)), F.lit(list(_NAMED_ENTITIES.values())))
-    # Long digit strings are invalid code points anyway; cap the length before converting.
-    dec = F.regexp_extract(piece, r"^&#([0-9]{1,9});$", 1).try_cast("long")
-    hexa = F.conv(F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]{1,8});$", 1), 16, 10).try_cast("long")
+    # Leading zeros do not count; longer numbers are no code points.
+    dec = F.regexp_extract(piece, r"^&#0*([0-9]{1,9});$", 1).try_cast("long")
+    hexa = F.conv(F.regexp_extract(piece, r"^&#[xX]0*([0-9a-fA-F]{1,8});$", 1), 16, 10).try_cast("long")
     return (F.when(named[piece].isNotNull(), named[piece])
             .when(piece.rlike(r"^&#[0-9]+;$"), F.coalesce(_code_point_char(dec), F.lit("�")))
             .when(piece.rlike(r"^&#[xX][0-9a-fA-F]+;$"), F.coalesce(_code_point_char(hexa), F.lit("�")))

@@ -139,7 +139,7 @@ def irregularity(border: DataFrame, box: DataFrame, n_segments: int = 50, z_cut:
               .agg(F.avg(F.when(F.abs(z) > z_cut, 1.0).otherwise(0.0)).alias("__share")))
     per = shares.groupBy(ID).agg(F.count(F.lit(1)).cast("int").alias("segments"),
                                  (100.0 * F.stddev_pop("__share")).alias("irregularity"))
-    return sized.select(ID).join(per, ID, "left").select(
+    return box.select(ID).join(per, ID, "left").select(
         ID, F.coalesce("segments", F.lit(0)).cast("int").alias("segments"), "irregularity")
 
 

@@ -198,7 +198,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str, bins:
                          F.sum("__nxy").over(wf).alias("__n"),
                          F.sum("__nxy").over(Window.partitionBy("feature", "bin")).alias("__nx"),
                          F.sum("__nxy").over(Window.partitionBy("feature", "__y")).alias("__ny"))
-    term = (F.col("__nxy") / F.col("__n")) * F.log(F.col("__nxy") * F.col("__n") / (F.col("__nx") * F.col("__ny")))
+    term = (F.col("__nxy") / F.col("__n")) * F.log(F.col("__nxy").cast("double") * F.col("__n") / (F.col("__nx").cast("double") * F.col("__ny")))
     scores = cells.groupBy("feature").agg(F.sum(term).alias("score"))
     names = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, __i int")
     return names.join(scores, "feature", "left").select(

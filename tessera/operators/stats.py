@@ -83,7 +83,7 @@ def chi_square_screen(df: DataFrame, target: str, variables: Sequence[str]) -> D
         "__n": F.sum("o").over(wv)})
     per = cells.groupBy("variable").agg(
         F.first("__n").alias("n"),
-        F.sum(F.col("o").cast("double") * F.col("o") * F.col("__n") / (F.col("__r") * F.col("__c"))).alias("__s"),
+        F.sum(F.col("o").cast("double") * F.col("o") * F.col("__n") / (F.col("__r").cast("double") * F.col("__c"))).alias("__s"),
         F.count_distinct("level").alias("__nr"), F.count_distinct("__t").alias("__nc"))
     per = per.withColumns({
         "chi2": F.greatest(F.col("__s") - F.col("n"), F.lit(0.0)),

@@ -53,9 +53,13 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_target(df: DataFrame) -> DataFrame:
-    """Rows of the three diagnosis classes with ``label`` = 1 for melanoma, else 0."""
-    return df.where(F.col("class").isin(*CLASSES)).withColumn(
-        "label", (F.col("class") == "melanoma").cast("int"))
+    """All rows with ``label`` = 1 for melanoma, else 0 (also for images with both diagnoses)."""
+    return df.withColumn("label", (F.col("class") == "melanoma").cast("int"))
+
+
+def one_diagnosis(df: DataFrame) -> DataFrame:
+    """Rows of the three diagnosis classes, without images that have both diagnoses."""
+    return df.where(F.col("class").isin(*CLASSES))
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def lesion_classifier_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of 1-, 3- and 5-nearest neighbours, nearest centroid and a depth-5 tree on
     melanoma against the rest; the metric table is written and read back."""
-    rows = storage.reliable_checkpoint(with_target(standardize(spark, data_dir)))
+    rows = storage.reliable_checkpoint(with_target(one_diagnosis(standardize(spark, data_dir))))
     train, test = rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == TEST)
     preds = []
     for k in (1, 3, 5):
@@ -135,7 +139,7 @@ def lesion_classifier_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable rows of the seven-feature table with the melanoma target, scaled on training rows."""
     rows = L.feature_rows(spark, data_dir).where(F.col("status") == "ok")
-    rows = storage.reliable_checkpoint(with_target(rows).select("image_id", "split", "class", "label", *ALL_FEATURES))
+    rows = storage.reliable_checkpoint(with_target(one_diagnosis(rows)).select("image_id", "split", "class", "label", *ALL_FEATURES))
     return scaled(rows, ALL_FEATURES)
 
 

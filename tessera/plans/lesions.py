@@ -26,8 +26,6 @@ MELANOMA_SHARE = 0.2
 SEED = 42
 SHAPE_FEATURES = ["compactness", "asymmetry", "irregularity"]
 COLOUR_FEATURES = ["sd_hue", "sd_saturation", "sd_value", "iqr_value"]
-# Images with more pixels than this are left out of the colour-distance spread.
-MAX_PIXELS = 29_040_000
 
 
 def images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,10 +198,9 @@ def class_color_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("hi").alias("mean_max"), F.min("lo").alias("min_min"), F.max("hi").alias("max_max"))
 
 
-def color_distance_spread(spark: SparkSession, data_dir: str, max_pixels: int = MAX_PIXELS) -> DataFrame:
+def color_distance_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max − min CIEDE2000 distance from each superpixel's mean colour to the lesion's mean colour."""
-    imgs = images(spark, data_dir).where(F.size("red") <= max_pixels)
-    c = Colours(imgs)
+    c = Colours(images(spark, data_dir))
     whole = (c.cropped.where(F.col("m") == 1).groupBy("image_id")
              .agg(*[F.avg(x).alias(f"i{x}") for x in ("r", "g", "b")]))
     pairs = im.with_lab(im.with_lab(c.regions.join(whole, "image_id"), "r", "g", "b", "s_"), "ir", "ig", "ib", "i_")

@@ -50,7 +50,8 @@ def write_and_reload(df: DataFrame, name: str, partition_by: list[str] | None =
     """Write ``df`` as Parquet to a fresh run-scoped folder and read it back.
 
     This cuts the lineage (a recomputation after executor loss restarts from the files) and lets
-    later steps of a job reuse the result without recomputing it.
+    later steps of a job reuse the result without recomputing it.  The schema is kept, so that an
+    empty table can be read back as well.
     """
     spark = df.sparkSession
     path = new_path(spark, name)
@@ -58,7 +59,7 @@ def write_and_reload(df: DataFrame, name: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
