@@ -57,6 +57,12 @@ def lesion_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_table(spark, data_dir)
 
 
+def class_from_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label row with its two flags turned into one class; rows with both are ``conflict``."""
+    labels = read_table(spark, data_dir, "lesion_labels")
+    return labels.withColumn("class", class_of(F.col("melanoma"), F.col("seborrheic_keratosis")))
+
+
 def label_exclusivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled images whose rows set both diagnosis flags."""
     labels = read_table(spark, data_dir, "lesion_labels")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import unescape_text
 from tessera.operators.images import irregularity
-from tessera.plans import lesion_models
+from tessera.plans import lesion_models, lesions
 from tessera.sources.storage import write_and_reload
 
 
@@ -38,3 +38,11 @@ def test_images_with_both_diagnoses_are_classified(spark, sf001, tmp_path):
         .withColumnRenamed("keratosis", "seborrheic_keratosis").write.parquet(str(tmp_path / "lesion_labels.parquet"))
     rows = lesion_models.standardize(spark, str(tmp_path)).where("split = 'test'").count()
     assert lesion_models.decision_tree(spark, str(tmp_path)).count() == rows
+
+
+def test_each_label_row_gets_one_class(spark, tmp_path):
+    rows = [("a", "test", 1.0, 0.0), ("a", "test", 1.0, 0.0), ("b", "test", 0.0, 1.0), ("c", "test", 1.0, 1.0), ("d", "test", 0.0, 0.0)]
+    spark.createDataFrame(rows, "image_id string, split string, melanoma double, seborrheic_keratosis double") \
+        .write.parquet(str(tmp_path / "lesion_labels.parquet"))
+    got = sorted((r["image_id"], r["class"]) for r in lesions.class_from_flags(spark, str(tmp_path)).collect())
+    assert got == [("a", "melanoma"), ("a", "melanoma"), ("b", "keratosis"), ("c", "conflict"), ("d", "healthy")]
