@@ -148,8 +148,9 @@ def emoji_class(blocks: Iterable[tuple[int, int]] = EMOJI_BLOCKS) -> str:
 
 
 def split_emoji(text: Column, blocks: Iterable[tuple[int, int]] = EMOJI_BLOCKS) -> Column:
-    """Put spaces around every emoji so that adjacent emoji become separate words."""
-    return F.regexp_replace(text, f"({emoji_class(blocks)})", " $1 ")
+    """Put spaces around every emoji so that adjacent emoji become separate words.  The variation
+    selector that may follow an emoji only asks for a coloured picture and is dropped."""
+    return F.regexp_replace(text, f"({emoji_class(blocks)})\\x{{FE0F}}?", " $1 ")
 
 
 def emoji_to_words(text: Column, names: Mapping[str, str] | None = None) -> Column:

@@ -67,10 +67,11 @@ def max_spec(n: Column):
     return [(n - 1, F.lit(1.0), n > 0)]
 
 
-def value_counts(df: DataFrame, value: str, group_by: Sequence[str] = ()) -> DataFrame:
-    """(group, value, cnt) over non-null values."""
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("cnt")))
+def value_counts(df: DataFrame, value: str, group_by: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
+    """(group, value, cnt) over non-null values; ``keep_empty`` keeps nulls with a count of 0, so
+    that a group without any value does not disappear."""
+    rows = df if keep_empty else df.where(F.col(value).isNotNull())
+    return rows.groupBy(*group_by, value).agg(F.count(value).alias("cnt"))
 
 
 def order_statistics(
@@ -113,14 +114,12 @@ def _single(sizes: DataFrame, wide: DataFrame, specs) -> DataFrame:
 
 
 def long_values(parts: dict[str, tuple[DataFrame, str]], skip_values: Sequence[int] = (-1,)) -> DataFrame:
-    """Stack several (table, column) pairs into ``(variable, value)`` rows, dropping nulls and sentinels."""
+    """Stack several (table, column) pairs into ``(variable, value)`` rows, with null for sentinels."""
     frames = []
     for name, (df, col) in parts.items():
         c = F.col(col)
-        cond = c.isNotNull()
-        for s in skip_values:
-            cond = cond & (c != s)
-        frames.append(df.where(cond).select(F.lit(name).alias("variable"), c.cast("double").alias("value")))
+        known = F.when(~c.isin(list(skip_values)), c.cast("double"))
+        frames.append(df.select(F.lit(name).alias("variable"), known.alias("value")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -130,12 +129,13 @@ def long_values(parts: dict[str, tuple[DataFrame, str]], skip_values: Sequence[i
 def five_number_summary(long_df: DataFrame, group_by: Sequence[str] = ("variable",)) -> DataFrame:
     """min, q1, median, q3 and max with quartiles taken as medians of the two halves.
 
-    For odd n the upper half includes the median (1..5 gives q1 1.5, median 3, q3 4).
+    For odd n the upper half includes the median (1..5 gives q1 1.5, median 3, q3 4).  A group
+    with only nulls has n = 0 and null statistics.
     """
     return order_statistics(long_df, "value", {
         "min": min_spec, "q1": halves_spec("q1"), "median": median_spec,
         "q3": halves_spec("q3"), "max": max_spec,
-    }, group_by).select(*group_by, "n", "min", "q1", "median", "q3", "max")
+    }, group_by, counts=value_counts(long_df, "value", group_by, keep_empty=True)).select(*group_by, "n", "min", "q1", "median", "q3", "max")
 
 
 def boxplot_stats(long_df: DataFrame, group_by: Sequence[str] = ("variable",), whisker: float = 1.5) -> DataFrame:
@@ -161,9 +161,10 @@ def boxplot_stats(long_df: DataFrame, group_by: Sequence[str] = ("variable",), w
 
 
 def describe(long_df: DataFrame, group_by: Sequence[str] = ("variable",)) -> DataFrame:
-    """count, mean, sample sd, min, interpolated quartiles and max per group (nulls skipped)."""
+    """count, mean, sample sd, min, interpolated quartiles and max per group; nulls are skipped,
+    and a group with only nulls has count 0."""
     group = list(group_by)
-    moments = long_df.where(F.col("value").isNotNull()).groupBy(*group).agg(
+    moments = long_df.groupBy(*group).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("sd"),
         F.min("value").cast("double").alias("min"), F.max("value").cast("double").alias("max"))

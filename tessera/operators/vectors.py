@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from tessera.functions.text import ngrams
 from tessera.operators.models import fit_predict_binary
 
-# CountVectorizer keeps the most frequent terms up to this many; set far above any vocabulary
-# met in practice, so that no training term is dropped.
-VOCABULARY_LIMIT = 1 << 28
+# CountVectorizer keeps the most frequent terms up to this many.  It is the length limit of a vector,
+# so no training term is dropped.
+VOCABULARY_LIMIT = (1 << 31) - 1
 # Penalties tried for logistic regression; TF-IDF rows have unit length, so useful weights are large.
 LOGISTIC_PENALTIES = [1e-6, 1e-5, 1e-4]
+# Penalty tried for the linear SVM beside 1 / n, which is too weak for raw counts.
+SVM_PENALTY = 1e-2
 
 
 def term_array(tokens: Column, orders: Sequence[int]) -> Column:
@@ -74,18 +76,21 @@ def fit_tfidf(train: DataFrame, terms: str, out: str = "features") -> Featurizer
 
 def classifier(name: str, n_train: int):
     """The text classifiers: multinomial naive Bayes (add-one smoothing), L2-regularised logistic
-    regression whose penalty is picked on a held-out quarter of the training rows, and a linear SVM
-    with hinge loss (penalty 1 / n, that is C = 1)."""
+    regression and a linear SVM with hinge loss.  The penalties of the last two are picked on a
+    held-out quarter of the training rows."""
+    def tuned(model, penalties: list[float]) -> TrainValidationSplit:
+        grid = ParamGridBuilder().addGrid(model.regParam, penalties).build()
+        return TrainValidationSplit(estimator=model, estimatorParamMaps=grid, trainRatio=0.75, parallelism=3, seed=7,
+                                    evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+
     if name == "naive_bayes":
         return NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label", featuresCol="features")
     if name == "logistic":
-        lr = LogisticRegression(standardization=False, maxIter=100, labelCol="label", featuresCol="features")
-        grid = ParamGridBuilder().addGrid(lr.regParam, LOGISTIC_PENALTIES).build()
-        return TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, parallelism=3, seed=7,
-                                    evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+        return tuned(LogisticRegression(standardization=False, maxIter=100, labelCol="label", featuresCol="features"),
+                     LOGISTIC_PENALTIES)
     if name == "linear_svm":
-        return LinearSVC(regParam=1.0 / max(n_train, 1), standardization=False, maxIter=100, labelCol="label",
-                         featuresCol="features")
+        return tuned(LinearSVC(standardization=False, maxIter=100, labelCol="label", featuresCol="features"),
+                     [1.0 / max(n_train, 1), SVM_PENALTY])
     raise ValueError(f"unknown classifier {name!r}")
 
 

@@ -72,9 +72,14 @@ def split_accidents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean.select(*CLEAN_ACCIDENT_COLUMNS), quarantine
 
 
-def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean accidents without writing them (for jobs that only need the rows)."""
-    return split_accidents(read_table(spark, data_dir, "accidents"))[0]
+def clean_accidents(spark: SparkSession, data_dir: str, district: int | None = None) -> DataFrame:
+    """Clean accidents without writing them (for jobs that only need the rows), of one district if given.
+
+    Copies of an accident share its district, so the scan filters before copies are dropped."""
+    raw = read_table(spark, data_dir, "accidents")
+    if district is not None:
+        raw = raw.where(F.col("local_authority_district") == district)
+    return split_accidents(raw)[0]
 
 
 def accident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +177,7 @@ def casualty_parent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_extract(spark: SparkSession, data_dir: str, district: int = STUDY_DISTRICT,
                      year: int = STUDY_YEAR) -> DataFrame:
     """Restrict to one district and year, write the three tables, and summarise from the written copy."""
-    acc = clean_accidents(spark, data_dir).where(
-        (F.col("local_authority_district") == district) & (F.col("year") == year))
+    acc = clean_accidents(spark, data_dir, district).where(F.col("year") == year)
     acc = storage.write_and_reload(acc, f"district_{district}_{year}_accidents")
     keys = acc.select("accident_index")
     cas = storage.write_and_reload(
@@ -207,7 +211,7 @@ def accident_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_by_year(spark: SparkSession, data_dir: str, district: int = STUDY_DISTRICT,
                      first_year: int = 2015, last_year: int = 2019) -> DataFrame:
     """Accidents of one district per year by severity, every year of the range present."""
-    acc = clean_accidents(spark, data_dir).where(F.col("local_authority_district") == district)
+    acc = clean_accidents(spark, data_dir, district)
     sev = F.col("accident_severity")
     counts = acc.groupBy("year").agg(
         F.count_if(sev == 1).alias("fatal"), F.count_if(sev == 2).alias("serious"),

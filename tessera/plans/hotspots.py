@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.geo import dbscan, radius_join
+from tessera.operators.ranking import ordered_running
 from tessera.plans.accidents import STUDY_DISTRICT, clean_accidents
 from tessera.sources import storage
 
@@ -83,38 +84,39 @@ def ranking_of(recurring: DataFrame, pairs: DataFrame, k: int = TOP_K) -> DataFr
 
 def yearly_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters of the study district's accidents, per year."""
-    return yearly_clusters(clean_accidents(spark, data_dir))
+    return yearly_clusters(clean_accidents(spark, data_dir, STUDY_DISTRICT))
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean location and size of each yearly cluster."""
-    return centroids_of(yearly_clusters(clean_accidents(spark, data_dir)))
+    return centroids_of(yearly_clusters(clean_accidents(spark, data_dir, STUDY_DISTRICT)))
 
 
 def recurring_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly centroids grouped into sites that recur across years."""
-    return recurring_of(centroids_of(yearly_clusters(clean_accidents(spark, data_dir))))
+    return recurring_of(centroids_of(yearly_clusters(clean_accidents(spark, data_dir, STUDY_DISTRICT))))
 
 
 def radius_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-year accidents within 75 m of each yearly cluster centroid."""
     acc = clean_accidents(spark, data_dir)
-    return centroid_pairs(centroids_of(yearly_clusters(acc)), acc)
+    return centroid_pairs(centroids_of(yearly_clusters(clean_accidents(spark, data_dir, STUDY_DISTRICT))), acc)
 
 
 def hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three recurring hotspots covering the most accidents."""
     acc = clean_accidents(spark, data_dir)
-    cents = storage.write_and_reload(centroids_of(yearly_clusters(acc)), "hotspot_centroids")
+    own = clean_accidents(spark, data_dir, STUDY_DISTRICT)
+    cents = storage.write_and_reload(centroids_of(yearly_clusters(own)), "hotspot_centroids")
     return ranking_of(recurring_of(cents), centroid_pairs(cents, acc))
 
 
 def hotspot_map_layer(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:
     """One year's clustered points with a colour class and the layer's centre."""
-    pts = yearly_clusters(clean_accidents(spark, data_dir)).where(F.col("year") == year)
+    pts = yearly_clusters(clean_accidents(spark, data_dir, STUDY_DISTRICT), first_year=year, last_year=year)
     pts = storage.write_and_reload(pts, f"map_layer_{year}")
-    numbers = pts.select("cluster").distinct().withColumn(
-        "cluster_number", (F.row_number().over(Window.orderBy("cluster")) - 1).cast("int"))
+    numbers = ordered_running(pts.select("cluster").distinct(), [F.col("cluster")]).select(
+        "cluster", (F.col("position") - 1).cast("int").alias("cluster_number"))
     # The layer's centre is two numbers: fetch them once and attach them as literals.
     lat, lon = pts.agg(F.avg("latitude"), F.avg("longitude")).first()
     out = pts.join(numbers, "cluster")

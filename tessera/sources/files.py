@@ -23,22 +23,20 @@ from pyspark.sql import types as T
 
 def read_sentinel_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
                       sentinels: Sequence[str] = ("-1",), sep: str = ",") -> DataFrame:
-    """Header CSV where empty fields and each of ``sentinels`` are missing (NULL)."""
+    """Header CSV where empty fields and each of ``sentinels`` are missing (NULL).
+
+    With a schema, fields are read as text and cast once the sentinels are gone, so that a marker
+    such as ``NA`` may stand in a number column; any other text there stops the read.
+    """
     reader = spark.read.option("header", True).option("sep", sep).option("mode", "FAILFAST")
-    if sentinels:
-        reader = reader.option("nullValue", sentinels[0])
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    if schema is None:
+        reader = reader.option("inferSchema", True).option("nullValue", sentinels[0] if sentinels else "")
+    else:
+        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
     df = reader.csv(path if isinstance(path, str) else list(path))
-    extra = list(sentinels[1:])
-    cols = {}
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        missing = (c == "") if isinstance(f.dataType, T.StringType) else F.lit(False)
-        if extra:
-            missing = missing | c.cast("string").isin(extra)
-        if isinstance(f.dataType, T.StringType) or extra:
-            cols[f.name] = F.when(missing, F.lit(None).cast(f.dataType)).otherwise(c)
-    return df.withColumns(cols) if cols else df
+    missing = ["", *sentinels]
+    return df.select(*[F.when(~F.col(f"`{f.name}`").cast("string").isin(missing), F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
+                       for f in (schema or df.schema).fields])
 
 
 def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = "\t",
