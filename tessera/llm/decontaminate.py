@@ -136,7 +136,7 @@ class PassageIndex:
     """One block of benchmark passages, ready to be looked up in document texts."""
 
     def __init__(self, ids: list[str], texts: list[str], idf: np.ndarray, space: np.ndarray):
-        self.idf, self.space = idf, space
+        self.idf = idf
         answers = [t.rstrip(" .!?\n")[max(t.rstrip(" .!?\n").rfind(c) for c in ".!?\n") + 1:] for t in texts]
         words, offsets = word_hashes(pa.array(texts, pa.string()))
         ends, bounds = word_hashes(pa.array(answers, pa.string()))
@@ -153,7 +153,11 @@ class PassageIndex:
                     self.answers.append(ends[bounds[k]:bounds[k + 1] - 1].tolist() if b == len(whole) else [])
         vectors = _passage_vectors(pa.array(texts, pa.string()), idf)[np.array(kept, bool)] @ space
         self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-        self.known = (space != 0).any(axis=1)
+        known = np.flatnonzero((space != 0).any(axis=1))
+        # Weighted projections of the benchmark's terms; all other terms share the last row, of zeros.
+        self.place = np.full(_TERMS, len(known))
+        self.place[known] = np.arange(len(known))
+        self.table = np.append(space[known] * idf[known, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
 
     def matches(self, column: pa.Array) -> list[tuple[int, int]]:
         """Pairs (row of the column, passage number) that the texts hold."""
@@ -162,16 +166,15 @@ class PassageIndex:
         if not len(words) or not self.ids:
             return []
         owner = np.repeat(np.arange(len(n)), n)
-        block = (np.arange(len(words)) - offsets[:-1][owner]) // STEP
-        first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (owner[1:] != owner[:-1])))
+        inside = (np.arange(len(words)) - offsets[:-1][owner]) % STEP
+        first = np.flatnonzero(inside == 0)
         term = _terms(words)
         weight = self.idf[term]
-        known = self.known[term]
-        number = np.cumsum(np.bincount(first, minlength=len(words)))[known] - 1
-        latent = np.zeros((len(first) + 3, self.space.shape[1]), np.float32)
-        if len(number):
-            cuts = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
-            latent[number[cuts]] = np.add.reduceat(self.space[term[known]] * weight[known, None], cuts, axis=0)
+        places = np.full((STEP, len(first) + 3), len(self.table) - 1)
+        places[inside, np.cumsum(inside == 0) - 1] = self.place[term]
+        latent = self.table[places[0]]
+        for line in places[1:]:
+            latent += self.table[line]
         power = np.append(np.add.reduceat(weight * weight, first), np.zeros(3, np.float32))
         text = np.append(owner[first], [-1, -1, -1])
         for k in (1, 2, 3):
@@ -190,7 +193,7 @@ class PassageIndex:
             part = words[a:min(int(first[window]) + 5 * STEP, int(offsets[row + 1]))].tolist()
             wanted, answer = self.words[passage], self.answers[passage]
             present = set(part)
-            if sum(w in present for w in wanted) < WITH_ANSWER * len(wanted):
+            if sum(map(present.__contains__, wanted)) < WITH_ANSWER * len(wanted):
                 continue
             answered = len(answer) >= 3 and _holds(part, answer)
             if _returns(wanted, part, WITH_ANSWER if answered else SAME_ORDER):
