@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import text_slices, word_hashes
+from tessera.sources.storage import write_and_reload
 from tessera.sources.tables import table_path
 
 SAMPLE = 10_000
@@ -54,7 +55,7 @@ def train_words(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.nd
 
 
 def text_likelihoods(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang`` and ``likelihood`` (log), one row per document and language.
+    """``doc_id`` and ``likelihoods``: the log-likelihood of the text in each of ``langs``, in their order.
 
     Words of one text depend on each other, so a text counts as ``MOST_WORDS`` words at most.
     """
@@ -64,12 +65,9 @@ def text_likelihoods(docs: DataFrame, langs: list[str], model: np.ndarray) -> Da
             n = np.diff(offsets)
             total = np.cumsum(np.pad(model[:, (words >> np.uint64(64 - BITS)).astype(np.int64)], ((0, 0), (1, 0))), axis=1, dtype=np.float64)
             mean = (total[:, offsets[1:]] - total[:, offsets[:-1]]) / np.maximum(n, 1) * np.minimum(n, MOST_WORDS)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(mean.T.tolist(), pa.list_(pa.float64()))], names=["doc_id", "each"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(mean.T.tolist(), pa.list_(pa.float64()))], names=["doc_id", "likelihoods"])
 
-    names = F.array(*[F.lit(x) for x in langs])
-    scored = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, each array<double>")
-    return scored.select("doc_id", F.posexplode("each").alias("at", "likelihood")).select(
-        "doc_id", F.element_at(names, F.col("at") + 1).alias("lang"), "likelihood")
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, likelihoods array<double>")
 
 
 def _agrees(said: Column, lang: Column, right: float, others: int) -> Column:
@@ -77,8 +75,14 @@ def _agrees(said: Column, lang: Column, right: float, others: int) -> Column:
     return F.when(said.isNull(), 0.0).when(said == lang, float(np.log(right))).otherwise(float(np.log((1 - right) / max(1, others))))
 
 
+def _smoothed(counts: Column, wider: Column) -> Column:
+    """Shares of ``counts``, drawn towards the shares of a wider group as if ``SMOOTHING`` more rows followed these."""
+    size = F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
+    return F.zip_with(counts, wider, lambda n, share: (n + SMOOTHING * share) / (size + SMOOTHING))
+
+
 def identify_languages(docs: DataFrame, evidence: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``language`` and ``probability`` of each document.
+    """``doc_id``, ``language`` and ``probability`` of each row of ``docs``.
 
     ``evidence`` has at most one row per ``doc_id`` with ``declared`` (language code) and ``host``;
     both may be null.  A text without words is judged by its evidence and the prior alone.  Ties go
@@ -86,35 +90,26 @@ def identify_languages(docs: DataFrame, evidence: DataFrame, langs: list[str], m
     """
     if not langs:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("und").alias("language"), F.lit(0.0).alias("probability"))
-    host = F.coalesce("host", F.lit(""))
+    host, each = F.coalesce("host", F.lit("")), range(len(langs))
     rows = text_likelihoods(docs, langs, model).join(evidence, "doc_id", "left").select(
-        "doc_id", "lang", "likelihood", "declared", host.alias("host"), F.substring_index(host, ".", -2).alias("site"),
-        F.substring_index(host, ".", -1).alias("suffix"))
-    first = rows.groupBy("doc_id", "host", "site").agg(F.max_by("lang", "likelihood").alias("lang"))
-    by_host = first.groupBy("site", "host", "lang").agg(F.count(F.lit(1)).alias("n"))
-    every = by_host.groupBy("lang").agg(F.sum("n").alias("n_all")).crossJoin(F.broadcast(by_host.agg(F.sum("n").alias("all"))))
-    names = docs.sparkSession.createDataFrame([(x,) for x in langs], "lang string")
-    overall = names.join(every, "lang", "left").select("lang", ((F.coalesce("n_all", F.lit(0)) + 1) / (F.coalesce("all", F.lit(0)) + len(langs))).alias("p_all"))
-
-    def smoothed(keys: list[str], wider: DataFrame, above: str, out: str) -> DataFrame:
-        held = by_host.groupBy(*keys, "lang").agg(F.sum("n").alias("n"))
-        size = by_host.groupBy(*keys).agg(F.sum("n").alias("size"))
-        on = [*[k for k in keys if k in wider.columns], "lang"]
-        grid = size.withColumn("lang", F.explode(F.array(*[F.lit(x) for x in langs]))).join(wider, on)
-        return grid.join(held, [*keys, "lang"], "left").select(
-            *keys, "lang", ((F.coalesce("n", F.lit(0)) + SMOOTHING * F.col(above)) / (F.col("size") + SMOOTHING)).alias(out))
-
-    prior = smoothed(["site", "host"], smoothed(["site"], overall, "p_all", "p_site"), "p_site", "p_host")
+        "doc_id", "likelihoods", "declared", host.alias("host"), F.substring_index(host, ".", -2).alias("site"))
+    rows = write_and_reload(rows, "language_evidence")
+
+    first = F.array_position("likelihoods", F.array_max("likelihoods"))
+    by_host = rows.groupBy("site", "host").agg(F.array(*[F.count_if(first == k + 1) for k in each]).alias("in_host"))
+    by_site = by_host.groupBy("site").agg(F.array(*[F.sum(F.col("in_host")[k]) for k in each]).alias("in_site"))
+    found = [n or 0 for n in by_site.agg(*[F.sum(F.col("in_site")[k]) for k in each]).first()]
+    overall = F.array(*[F.lit((n + 1) / (sum(found) + len(langs))) for n in found])
+    prior = by_host.join(by_site, "site").select("host", _smoothed(F.col("in_host"), _smoothed(F.col("in_site"), overall)).alias("prior"))
+
     table = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGE.items() for x in pair])
-    spoken = table[F.col("suffix")]
-    others = len(langs) - 1
-    belief = (F.col("likelihood") + F.log("p_host") + _agrees(F.col("declared"), F.col("lang"), DECLARED_RIGHT, others)
-              + _agrees(spoken, F.col("lang"), SUFFIX_RIGHT, others))
-    fused = rows.join(prior, ["site", "host", "lang"]).select("doc_id", "lang", belief.alias("belief"))
-    best = fused.groupBy("doc_id").agg(F.collect_list("belief").alias("all"), F.max(F.struct("belief", F.lit(0))).alias("top"),
-                                       F.min_by("lang", F.struct(-F.col("belief"), "lang")).alias("language"))
-    weight = F.aggregate("all", F.lit(0.0), lambda total, b: total + F.exp(b - F.col("top.belief")))
-    return best.select("doc_id", "language", (1 / weight).alias("probability"))
+    spoken = table[F.substring_index("host", ".", -1)]
+    belief = F.array(*[F.col("likelihoods")[k] + F.log(F.col("prior")[k]) + _agrees(F.col("declared"), F.lit(lang), DECLARED_RIGHT, len(langs) - 1)
+                       + _agrees(spoken, F.lit(lang), SUFFIX_RIGHT, len(langs) - 1) for k, lang in enumerate(langs)])
+    fused = rows.join(prior, "host").select("doc_id", belief.alias("belief")).withColumn("top", F.array_max("belief"))
+    weight = F.aggregate("belief", F.lit(0.0), lambda total, b: total + F.exp(b - F.col("top")))
+    language = F.element_at(F.array(*[F.lit(x) for x in langs]), F.array_position("belief", F.col("top")).cast("int"))
+    return fused.select("doc_id", language.alias("language"), (1 / weight).alias("probability"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
