@@ -1,20 +1,22 @@
-"""Score texts with a smoothed trigram model whose n-grams lie in a compact trie.
-
-Single words keep exact counts, however many there are: documents are dealt into batches of a
-bounded size, and each batch receives the counts of just its own words by a join.  Longer n-grams
-enter the model when they make up at least ``SHARE`` of all tokens, which bounds each level of the
-trie by 1 / SHARE entries at any corpus size, so the trie can be broadcast.
-
-A level stores, for each context in order, its successor words as one rising sequence (context
-number * vocabulary + word number) in Elias-Fano form: low bits packed plainly, high bits as a
-bitmap.  A successor is searched only among the few entries that share its high bits.  Discounted
-probabilities are quantised to 8 bits, and what quantising and discounting leave over goes to the
-shorter context, so every distribution still sums to one.
+"""Score texts with an interpolated trigram model whose n-grams lie in compact tries.
+
+Every word, word pair and word triple of the training texts counts, at any corpus size.  Documents
+are dealt into batches of a bounded size.  A batch sends its distinct n-grams with their counts to
+shards, each of which owns a range of n-gram hashes, and receives the corpus counts of just these
+n-grams.  It builds a trie of them, so no task and no broadcast holds the model of the whole corpus.
+
+A level of a trie stores, for each context in order, its successor words as one rising sequence
+(context number * vocabulary + word number) in Elias-Fano form: low bits packed plainly, high bits
+as a bitmap.  A successor is searched only among the few entries that share its high bits.  Each
+level is mixed with the shorter context.  The share of the shorter context is the chance that a
+context as frequent as this one meets a new successor, which the n-grams seen once estimate
+(Good-Turing) over all training texts.  Probabilities are rounded down to 16-bit codes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,35 +27,47 @@ from tessera.llm.words import mix, word_hashes
 from tessera.sources.storage import write_and_reload
 from tessera.sources.tables import table_path
 
-SHARE = 5e-6
-DISCOUNT = 0.75
 BATCH_BYTES = 8 << 20
+BATCHES_PER_SHARD = 2
+LEVELS = 3
 _U = np.uint64
 START, END = 0x5354415254, 0x454E44
-_LOWEST = 1e-7
+_STEPS = 1900  # codes per factor e: the smallest probability is about 1e-15
 
 
 class EliasFano:
-    """A strictly rising sequence of integers, compressed, with vectorised search."""
+    """A rising sequence of non-negative integers, compressed, with vectorised search."""
 
     def __init__(self, values: np.ndarray):
         self.n = len(values)
         top = int(values[-1]) + 1 if self.n else 1
-        self.shift = max(0, int(math.log2(top / max(1, self.n))))
-        low = values & ((1 << self.shift) - 1)
-        self.low = np.packbits((low[:, None] >> np.arange(self.shift)) & 1 == 1, axis=None, bitorder="little")
+        self.shift = min(56, max(0, int(math.log2(top / max(1, self.n)))))
+        low = (values & ((1 << self.shift) - 1)).astype("<i8").view(np.uint8).reshape(-1, 8)
+        bits = np.unpackbits(low, axis=1, count=self.shift, bitorder="little") if self.shift else low[:, :0]
+        self.low = np.append(np.packbits(bits, axis=None, bitorder="little"), np.zeros(8, np.uint8))
         high = values >> self.shift
         bits = np.zeros(self.n + (top >> self.shift) + 2, bool)
         bits[high + np.arange(self.n)] = True
         self.high = np.packbits(bits, bitorder="little")
         self.buckets = (top >> self.shift) + 1
 
+    @classmethod
+    def load(cls, n: int, shift: int, low: bytes, high: bytes) -> EliasFano:
+        """A sequence from its stored parts; it can be read, not searched."""
+        new = cls.__new__(cls)
+        new.n, new.shift = n, shift
+        new.low, new.high = np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8)
+        return new
+
+    def values(self) -> np.ndarray:
+        """The whole sequence."""
+        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.n)
+        return high << self.shift | self._low(np.arange(self.n))
+
     def _low(self, at: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(at), np.int64)
-        for k in range(self.shift):
-            bit = at * self.shift + k
-            out |= ((self.low[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(np.int64) << k
-        return out
+        bit = at * self.shift
+        window = np.ndarray(len(self.low) - 7, "<i8", self.low, strides=(1,))
+        return (window[bit >> 3] >> (bit & 7)) & ((1 << self.shift) - 1)
 
     def _bounds(self) -> np.ndarray:
         """First entry of each group with equal high bits, read off the zeros of the bitmap."""
@@ -85,148 +99,173 @@ class EliasFano:
 
 
 class Trie:
-    """Discounted probabilities of frequent bigrams and trigrams over numbered words."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, word_counts: dict[int, int]):
-        """``grams``: rows of three word hashes, the first 0 for bigrams; ``counts``: of each row."""
-        self.words = np.unique(np.append(grams, _U(0)))
-        number = np.searchsorted(self.words, grams).astype(np.int64)
-        size = len(self.words)
-        pair = grams[:, 0] == 0
-        key = number[pair][:, 1] * size + number[pair][:, 2]
+    """Probabilities of word pairs and triples, found by their contexts."""
+
+    def __init__(self, pairs: np.ndarray, pair_shares: np.ndarray, triples: np.ndarray, triple_shares: np.ndarray):
+        """``pairs``: rows of two word hashes, ``triples``: of three, each row once; ``shares``: what each adds to its last word."""
+        self.words = np.unique(np.append(pairs, _U(0)))
+        key = self._pair(*pairs.T)
         order = np.argsort(key)
-        self.pairs = EliasFano(key[order])
-        pair_counts = counts[pair][order].astype(float)
-        context = key[order] // size
-        known = np.array([word_counts.get(int(w), 0) for w in self.words], float)
-        self.pair_codes, self.pair_rest = self._smooth(context, pair_counts, known)
-        triple = ~pair
-        held = self.pairs.find(number[triple][:, 0] * size + number[triple][:, 1])
-        key, counted = (held * size + number[triple][:, 2])[held >= 0], counts[triple][held >= 0].astype(float)
+        self.pairs, self.pair_codes = EliasFano(key[order]), self._code(pair_shares[order])
+        key = self._triple(*triples.T)
         order = np.argsort(key)
-        self.triples = EliasFano(key[order])
-        self.triple_codes, self.triple_rest = self._smooth(key[order] // size, counted[order], pair_counts)
+        self.triples, self.triple_codes = EliasFano(key[order]), self._code(triple_shares[order])
 
     @staticmethod
-    def _smooth(context: np.ndarray, counts: np.ndarray, context_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """8-bit codes of the discounted probabilities, and what each context leaves over."""
-        total = np.maximum(context_counts, np.bincount(context, weights=counts, minlength=len(context_counts)))
-        share = np.maximum((counts - DISCOUNT) / total[context], _LOWEST) if len(counts) else counts
-        codes = np.minimum(np.ceil(np.log(share) / math.log(_LOWEST) * 255), 255).astype(np.uint8)
-        rest = 1 - np.bincount(context, weights=Trie._value(codes), minlength=len(context_counts))
-        return codes, np.maximum(rest, _LOWEST).astype(np.float32)
-
-    @staticmethod
-    def _value(codes: np.ndarray) -> np.ndarray:
-        return _LOWEST ** (codes / 255)
-
-    def probabilities(self, words: np.ndarray, before: np.ndarray, earlier: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """P(word | earlier, before), given the probabilities of the single words."""
-        def number(w: np.ndarray) -> np.ndarray:
-            at = np.minimum(np.searchsorted(self.words, w), len(self.words) - 1)
-            return np.where((self.words[at] == w) & (w != 0), at, -1).astype(np.int64)
-
-        size, w, b, e = len(self.words), number(words), number(before), number(earlier)
-        out = single
-        for level, codes, rest, context in (
-            (self.pairs, self.pair_codes, self.pair_rest, b),
-            (self.triples, self.triple_codes, self.triple_rest, self.pairs.find(np.where((e >= 0) & (b >= 0), e * size + b, -1))),
-        ):
-            at = level.find(np.where((context >= 0) & (w >= 0), context * size + w, -1))
-            left = np.where(context >= 0, rest[np.maximum(context, 0)], 1.0) if len(rest) else 1.0
-            out = left * out + (np.where(at >= 0, self._value(codes[np.maximum(at, 0)]), 0.0) if len(codes) else 0.0)
-        return out
-
+    def _code(shares: np.ndarray) -> np.ndarray:
+        return np.minimum(np.ceil(-np.log(shares) * _STEPS), 65535).astype(np.uint16)
+
+    def _number(self, word: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        return np.where((self.words[at] == word) & (word != 0), at, -1)
+
+    def _successor(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return np.where((context >= 0) & (word >= 0), context * len(self.words) + word, -1)
+
+    def _pair(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return self._successor(self._number(before), self._number(word))
+
+    def _triple(self, earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return self._successor(self.pairs.find(self._pair(earlier, before)), self._number(word))
+
+    def shares(self, earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the pair and the triple that end in each word add to its probability; 0 for unknown ones."""
+        found = (self.pairs.find(self._pair(before, word)), self.pair_codes), (self.triples.find(self._triple(earlier, before, word)), self.triple_codes)
+        return tuple(np.where(at >= 0, np.exp(-np.append(codes, 0)[at] / _STEPS), 0.0) for at, codes in found)
+
+
+class _Batch:
+    """Tokens of a batch of texts, and its distinct n-grams of each length in the order of their hashes."""
+
+    def __init__(self, table: pa.Table):
+        words, offsets = word_hashes(table.column("text"))
+        self.tokens, self.offsets = np.insert(words, offsets[1:], _U(END)), offsets + np.arange(len(offsets))
+        self.train = np.repeat(~table.column("held_out").to_numpy(), np.diff(self.offsets))
+        self.before = np.append(_U(0), self.tokens[:-1])
+        self.before[self.offsets[:-1]] = _U(START)
+        self.earlier = np.append(_U(0), self.before[:-1])
+        self.earlier[self.offsets[:-1]] = _U(0)
+        pair = mix(self.before + _U(1)) ^ self.tokens
+        triple = mix(mix(self.earlier + _U(1)) ^ self.before) ^ self.tokens
+        # The first word of a text has no triple; its entry only repeats the pair and is never read.
+        self.grams = [np.unique((k >> _U(2)).astype(np.int64), return_index=True, return_inverse=True) for k in (self.tokens, pair, triple)]
+
+    def counts(self, replies: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Corpus counts of the n-grams that end in each token, and of the contexts of its pair and triple."""
+        replies = replies.sort_by([("level", "ascending"), ("shard", "ascending")])
+        level, sent = replies.column("level").to_numpy(), replies.column("counts").to_pylist()
+        found = [np.frombuffer(b"".join(sent[i] for i in np.flatnonzero(level == k)), np.int64)[self.grams[k][2]] for k in range(LEVELS)]
+        first = self.offsets[:-1]
+        contexts = [np.append(0, c[:-1]) for c in found[:2]]
+        contexts[0][first] = found[0][self.offsets[1:] - 1]  # as many texts start as end
+        contexts[1][first] = 0
+        return found, contexts
+
+
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts.astype(float))[1]
+
+
+def _send(shards: int) -> Callable[[pa.Table], pa.Table]:
+    """Distinct n-grams of a batch with their training counts, one row per length and shard."""
+    width = (1 << 62) // shards + 1
+
+    def run(table: pa.Table) -> pa.Table:
+        batch, rows = _Batch(table), []
+        for level, (keys, _, place) in enumerate(batch.grams):
+            n = np.bincount(place, weights=batch.train, minlength=len(keys)).astype(np.int64)
+            owner, start = np.unique(keys // width, return_index=True)
+            for shard, a, b in zip(owner.tolist(), start, np.append(start[1:], len(keys))):
+                packed = EliasFano(keys[a:b] - shard * width)
+                rows.append((table.column("batch")[0].as_py(), level, shard, packed.shift, packed.low.tobytes(), packed.high.tobytes(), n[a:b].tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), _SENT.types)], schema=_SENT)
+    return run
+
+
+_SENT = pa.schema([("batch", pa.int64()), ("level", pa.int32()), ("shard", pa.int64()), ("shift", pa.int32()),
+                   ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.binary())])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Corpus counts of the n-grams of a shard, returned to each batch in the order in which it sent them."""
+    counts = [np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist()]
+    parts = zip(counts, *(table.column(c).to_pylist() for c in ("shift", "low", "high")))
+    keys, place = np.unique(np.concatenate([EliasFano.load(len(c), *packed).values() for c, *packed in parts]), return_inverse=True)
+    total = np.bincount(place, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+    replies = np.split(total[place], np.cumsum([len(c) for c in counts])[:-1])
+    once = np.arange(len(counts)) == 0
+    return pa.table({"batch": table.column("batch"), "level": table.column("level"), "shard": table.column("shard"),
+                     "counts": pa.array([r.tobytes() for r in replies], pa.binary()),
+                     "tokens": once * total.sum(), "distinct": once * np.count_nonzero(total)})
+
+
+def _novelty(texts: pa.Table, replies: pa.Table) -> pa.Table:
+    """Training tokens by level and size class of their context, and how many of them end an n-gram seen once."""
+    batch = _Batch(texts)
+    found, contexts = batch.counts(replies)
+    parts = []
+    for level in (1, 2):
+        use = batch.train & (contexts[level - 1] > 0)
+        size = _size_class(contexts[level - 1][use])
+        n, ones = np.bincount(size, minlength=64), np.bincount(size, weights=found[level][use] == 1, minlength=64)
+        parts.append(pa.table({"level": np.full(64, level, np.int32), "size": np.arange(64), "n": n.astype(np.int64), "ones": ones.astype(np.int64)}))
+    return pa.concat_tables(parts)
+
+
+def _score(total: int, distinct: int, fresh: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores of a batch; ``fresh``: share of the shorter context by level and size class."""
+    base = math.log10(total + 0.5 * (distinct + 1))
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of each text with an end mark after the last word, and the texts' offsets."""
-    words, offsets = word_hashes(column)
-    return np.insert(words, offsets[1:], _U(END)), offsets + np.arange(len(offsets))
-
-
-def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each token and the one before that; a start mark, then 0, ahead of a text."""
-    before = np.append(_U(0), tokens[:-1])
-    before[offsets[:-1]] = _U(START)
-    earlier = np.append(_U(0), before[:-1])
-    earlier[offsets[:-1]] = _U(0)
-    return before, earlier
-
-
-def _count(table: pa.Table) -> pa.Table:
-    """Training counts of a batch: all its words, and the n-grams that are frequent in it."""
-    table = table.combine_chunks()
-    tokens, offsets = _tokens(table.column("text"))
-    train = np.repeat(~table.column("held_out").to_numpy(), np.diff(offsets))
-    before, earlier = _contexts(tokens, offsets)
-    words, place = np.unique(tokens, return_inverse=True)
-    counts = np.bincount(place, weights=train, minlength=len(words)).astype(np.int64)
-    zero = np.zeros(len(words), _U)
-    parts = [(zero, zero, words, counts)]
-    for first in (np.zeros(len(tokens), _U), earlier):
-        use = np.flatnonzero(train & ((first != 0) | (first is not earlier)))
-        key = mix(mix(first[use] + _U(1)) ^ before[use]) ^ tokens[use]
-        _, one, n = np.unique(key, return_index=True, return_counts=True)
-        often = n >= max(2, SHARE * train.sum())
-        at = use[one[often]]
-        parts.append((first[at], before[at], tokens[at], n[often]))
-    a, b, c, n = (np.concatenate(p) for p in zip(*parts))
-    batch = np.full(len(n), table.column("batch")[0].as_py(), np.int64)
-    return pa.table({"batch": batch, "a": a.view(np.int64), "b": b.view(np.int64), "word": c.view(np.int64), "n": n.astype(np.int64)})
-
-
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        batch = _Batch(texts)
+        found, contexts = batch.counts(replies)
+        left = [np.where(c > 0, fresh[k][_size_class(c)], 1.0) for k, c in enumerate(contexts)]
+        levels = []
+        for k in (0, 1):
+            one = batch.grams[k + 1][1]
+            one = one[(found[k + 1][one] > 0) & (contexts[k][one] > 0)]
+            words = [batch.earlier, batch.before, batch.tokens][1 - k:]
+            levels += [np.stack([w[one] for w in words], axis=1), (1 - left[k][one]) * found[k + 1][one] / contexts[k][one]]
+        plain = np.log10(found[0] + 0.5) - base
+        model = 10.0 ** plain
+        for share, shorter in zip(Trie(*levels).shares(batch.earlier, batch.before, batch.tokens), left):
+            model = share + shorter * model
+        add = lambda values: np.add.reduceat(values, batch.offsets[:-1])
+        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(batch.offsets).astype(np.int64),
+                         "n_known": add((found[0] > 0).astype(np.int64)), "train_tokens": np.full(len(texts), total, np.int64),
+                         "base_score": add(plain), "score": add(np.log10(model))})
+    return run
+
+
+def score_texts(docs: DataFrame, held_out: Column, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Token counts and log10 probabilities of each document, learned from those not held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (single words with 0.5 added to each count) and ``score`` (the trigram model).
-    ``docs`` needs ``doc_id`` and ``text``; a null text is empty and consists of its end mark.
+    ``docs`` needs ``doc_id`` and ``text``; a null text is empty and consists of its end mark.  A row
+    whose ``held_out`` is null is trained on.  Equal texts have equal scores.  ``batch_bytes`` bounds
+    the text of a task, but for a single longer one, and does not change the scores.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                         held_out.alias("held_out"))
+                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = max(1, math.ceil(size / BATCH_BYTES))
-    source = source.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
-    grams = write_and_reload(source.groupBy("batch").applyInArrow(_count, "batch long, a long, b long, word long, n long"), "ngrams")
-    single = grams.where("b = 0").select("batch", "word", "n")
-    counts = write_and_reload(single.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = (grams.where("b <> 0").groupBy("a", "b", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= SHARE * total)
-                .toPandas())
-    rows = frequent[["a", "b", "word"]].to_numpy(np.int64).reshape(-1, 3).view(_U)
-    contexts = docs.sparkSession.createDataFrame(frequent[["b"]].drop_duplicates().rename(columns={"b": "word"}), "word long")
-    known = {r.word & (2**64 - 1): r.c for r in counts.join(F.broadcast(contexts), "word").collect()}
-    trie = docs.sparkSession.sparkContext.broadcast(Trie(rows, frequent["n"].to_numpy(np.int64), known))
-    base = math.log10(total + 0.5 * (distinct + 1))
-
-    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        tokens, offsets = _tokens(texts.column("text"))
-        before, earlier = _contexts(tokens, offsets)
-        words = replies.column("word").to_numpy().astype(np.int64).view(_U)
-        order = np.argsort(words)
-        words = np.append(words[order], _U(2**64 - 1))
-        held = np.append(replies.column("c").to_numpy()[order], 0)
-        at = np.searchsorted(words, tokens)
-        c = np.where(words[at] == tokens, held[at], 0)
-        plain = np.log10(c + 0.5) - base
-        model = np.log10(trie.value.probabilities(tokens, before, earlier, 10.0 ** plain))
-        add = lambda values: np.add.reduceat(values, offsets[:-1])
-        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(offsets).astype(np.int64),
-                         "n_known": add((c > 0).astype(np.int64)), "train_tokens": np.full(len(texts), total, np.int64),
-                         "base_score": add(plain), "score": add(model)})
-
-    replies = single.join(counts, "word").select("batch", "word", "c")
-    return source.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(
-        lambda texts, found: score(texts, found) if len(texts) else _NOTHING,
+    batches = max(1, math.ceil(size / batch_bytes))
+    dealt = source.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))).groupBy("batch")
+    sent = dealt.applyInArrow(_send(math.ceil(batches / BATCHES_PER_SHARD)),
+                              "batch long, level int, shard long, shift int, low binary, high binary, counts binary")
+    replies = write_and_reload(sent.groupBy("level", "shard").applyInArrow(
+        _add_up, "batch long, level int, shard long, counts binary, tokens long, distinct long"), "ngram-counts")
+    total, distinct = (n or 0 for n in replies.where("level = 0").agg(F.sum("tokens"), F.sum("distinct")).first())
+    answered = dealt.cogroup(replies.select("batch", "level", "shard", "counts").groupBy("batch"))
+    fresh = np.ones((2, 64))
+    for r in (answered.applyInArrow(_novelty, "level int, size long, n long, ones long")
+              .groupBy("level", "size").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")).collect()):
+        fresh[r.level - 1, r.size] = (r.ones + 0.5) / (r.n + 1)
+    return answered.applyInArrow(
+        _score(total, distinct, fresh),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-_NOTHING = pa.table({k: pa.array([], t) for k, t in (
-    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-    ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
-
-
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents; a fifth of them, by checksum of the id, is held out of training."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))

@@ -20,13 +20,22 @@ def test_elias_fano_finds_exactly_its_values():
     assert EliasFano(np.zeros(0, np.int64)).find(np.array([1])).tolist() == [-1]
 
 
-def test_distributions_sum_to_one():
-    words = np.arange(1, 7, dtype=np.uint64)
-    grams = np.array([(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3), (1, 2, 4)], np.uint64)
-    trie = Trie(grams, np.array([6, 3, 8, 4, 1]), {1: 10, 2: 9, 3: 20})
-    for before, earlier in ((1, 0), (2, 1), (2, 5), (6, 1), (3, 2)):
-        p = trie.probabilities(words, np.full(6, before, np.uint64), np.full(6, earlier, np.uint64), np.full(6, 1 / 6))
-        assert p.sum() == pytest.approx(1, abs=1e-5) and (p > 0).all()
+def test_elias_fano_round_trip():
+    rng = np.random.default_rng(2)
+    for top, n in ((2**62, 1), (2**62, 3000), (40, 3000), (5, 0)):
+        values = np.sort(rng.integers(0, top, n))
+        packed = EliasFano(values)
+        assert (EliasFano.load(n, packed.shift, packed.low.tobytes(), packed.high.tobytes()).values() == values).all()
+
+
+def test_trie_returns_the_shares_of_its_ngrams():
+    pairs = np.array([(1, 2), (1, 3), (2, 3), (9, 1)], np.uint64)
+    triples = np.array([(1, 2, 3), (9, 1, 2)], np.uint64)
+    trie = Trie(pairs, np.array([0.5, 1e-9, 0.25, 1.0]), triples, np.array([0.125, 0.75]))
+    asked = np.array([(0, 1, 2), (7, 1, 3), (1, 2, 3), (9, 1, 2), (2, 2, 2), (0, 9, 8)], np.uint64).T
+    pair, triple = trie.shares(*asked)
+    assert pair == pytest.approx([0.5, 1e-9, 0.25, 0.5, 0, 0], rel=1e-3)
+    assert triple == pytest.approx([0, 0, 0.125, 0.75, 0, 0], rel=1e-3)
 
 
 def test_base_scores_are_exact_and_the_model_predicts_better(spark):
@@ -52,3 +61,45 @@ def test_base_scores_are_exact_and_the_model_predicts_better(spark):
     held = [r for r in got.values() if r.held_out]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_scores_equal_a_plain_model_for_any_batch_size(spark):
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choice("abcdefgh") for _ in range(rng.randint(0, 12)))) for k in range(120)] + [(500, "a b c"), (501, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts, contexts = [Counter(), Counter(), Counter()], [None, Counter(), Counter()]
+
+    def ngrams(text):
+        words = ["<s>", *text.split(), "</s>"]
+        for i in range(1, len(words)):
+            yield [tuple(words[i - k:i + 1]) for k in range(3) if i >= k]
+
+    trained = [g for i, t in rows if i % 5 != 2 for g in ngrams(t)]
+    for grams in trained:
+        for k, gram in enumerate(grams):
+            counts[k][gram] += 1
+            if k:
+                contexts[k][gram[:-1]] += 1
+    seen, ones = Counter(), Counter()
+    for grams in trained:
+        for k, gram in list(enumerate(grams))[1:]:
+            size = k, contexts[k][gram[:-1]].bit_length()
+            seen[size] += 1
+            ones[size] += counts[k][gram] == 1
+    total = sum(counts[0].values())
+
+    def score(text):
+        out = 0
+        for grams in ngrams(text):
+            p = (counts[0][grams[0]] + 0.5) / (total + 0.5 * (len(counts[0]) + 1))
+            for k, gram in list(enumerate(grams))[1:]:
+                if n := contexts[k][gram[:-1]]:
+                    new = (ones[k, n.bit_length()] + 0.5) / (seen[k, n.bit_length()] + 1)
+                    p = new * p + (1 - new) * counts[k][gram] / n
+            out += math.log10(p)
+        return out
+
+    for size in (1 << 20, 100):
+        got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 == 2, size).collect()}
+        assert got == pytest.approx({i: score(t) for i, t in rows}, rel=1e-3)
+        assert got[500] == got[501]
