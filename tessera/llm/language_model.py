@@ -27,7 +27,7 @@ from tessera.llm.words import mix, word_hashes
 from tessera.sources.storage import write_and_reload
 from tessera.sources.tables import table_path
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 BATCHES_PER_SHARD = 2
 LEVELS = 3
 _U = np.uint64
