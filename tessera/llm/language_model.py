@@ -1,35 +1,38 @@
 """Score texts with an interpolated trigram model whose n-grams lie in compact tries.
 
 Every word, word pair and word triple of the training texts counts, at any corpus size.  Documents
-are dealt into batches of a bounded size.  A batch sends its distinct n-grams with their counts to
+are packed into batches of a bounded size.  A batch sends its distinct n-grams with their counts to
 shards, each of which owns a range of n-gram hashes, and receives the corpus counts of just these
 n-grams.  It builds a trie of them, so no task and no broadcast holds the model of the whole corpus.
+Hashes of words have 62 bits.  Those of pairs and triples grow with the corpus, so that fewer than
+one in 50,000 unseen ones is taken for a known one.
 
 A level of a trie stores, for each context in order, its successor words as one rising sequence
 (context number * vocabulary + word number) in Elias-Fano form: low bits packed plainly, high bits
 as a bitmap.  A successor is searched only among the few entries that share its high bits.  Each
-level is mixed with the shorter context.  The share of the shorter context is the chance that a
-context as frequent as this one meets a new successor, which the n-grams seen once estimate
-(Good-Turing) over all training texts.  Probabilities are rounded down to 16-bit codes.
+level is mixed with the shorter context, whose share is the chance that a context meets a new
+successor.  It falls as a power of the context's count, and the power is set for each level so that
+the corpus has as many n-grams seen once as expected.  Probabilities are rounded down to 16-bit codes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import mix, word_hashes
+from tessera.llm.words import mix, text_slices, word_hashes
 from tessera.sources.storage import write_and_reload
 from tessera.sources.tables import table_path
 
 BATCH_BYTES = 4 << 20
 BATCHES_PER_SHARD = 2
 LEVELS = 3
+WORD_BITS, SPARE_BITS = 62, 14
 _U = np.uint64
 START, END = 0x5354415254, 0x454E44
 _STEPS = 1900  # codes per factor e: the smallest probability is about 1e-15
@@ -52,11 +55,11 @@ class EliasFano:
         self.buckets = (top >> self.shift) + 1
 
     @classmethod
-    def load(cls, n: int, shift: int, low: bytes, high: bytes) -> EliasFano:
+    def load(cls, shift: int, low: bytes, high: bytes) -> EliasFano:
         """A sequence from its stored parts; it can be read, not searched."""
         new = cls.__new__(cls)
-        new.n, new.shift = n, shift
-        new.low, new.high = np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8)
+        new.shift, new.low, new.high = shift, np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8)
+        new.n = int(np.unpackbits(new.high).sum())
         return new
 
     def values(self) -> np.ndarray:
@@ -86,28 +89,29 @@ class EliasFano:
         left, stop = self._first[high[todo]].copy(), self._first[high[todo] + 1]
         right = stop.copy()
         low = wanted[todo] & ((1 << self.shift) - 1)
-        while (left < right).any():
-            middle = (left + right) // 2
-            smaller = self._low(np.minimum(middle, self.n - 1)) < low
-            going = left < right
-            left = np.where(going & smaller, middle + 1, left)
-            right = np.where(going & ~smaller, middle, right)
-        hit = (left < stop)
+        going = np.flatnonzero(left < right)
+        while len(going):
+            middle = (left[going] + right[going]) // 2
+            smaller = self._low(middle) < low[going]
+            left[going[smaller]] = middle[smaller] + 1
+            right[going[~smaller]] = middle[~smaller]
+            going = going[left[going] < right[going]]
+        hit = left < stop
         hit[hit] = self._low(left[hit]) == low[hit]
         out[todo[hit]] = left[hit]
         return out
 
 
 class Trie:
-    """Probabilities of word pairs and triples, found by their contexts."""
+    """Probabilities of pairs and triples of numbered words, found by their contexts."""
 
-    def __init__(self, pairs: np.ndarray, pair_shares: np.ndarray, triples: np.ndarray, triple_shares: np.ndarray):
-        """``pairs``: rows of two word hashes, ``triples``: of three, each row once; ``shares``: what each adds to its last word."""
-        self.words = np.unique(np.append(pairs, _U(0)))
-        key = self._pair(*pairs.T)
+    def __init__(self, words: int, pairs: np.ndarray, pair_shares: np.ndarray, triples: np.ndarray, triple_shares: np.ndarray):
+        """``pairs``: columns of two numbers below ``words``, ``triples``: of three, each once; ``shares``: what each adds to its last word."""
+        self.words = words
+        key = self._successor(*pairs)
         order = np.argsort(key)
         self.pairs, self.pair_codes = EliasFano(key[order]), self._code(pair_shares[order])
-        key = self._triple(*triples.T)
+        key = self._successor(self.pairs.find(self._successor(*triples[:2])), triples[2])
         order = np.argsort(key)
         self.triples, self.triple_codes = EliasFano(key[order]), self._code(triple_shares[order])
 
@@ -115,46 +119,44 @@ class Trie:
     def _code(shares: np.ndarray) -> np.ndarray:
         return np.minimum(np.ceil(-np.log(shares) * _STEPS), 65535).astype(np.uint16)
 
-    def _number(self, word: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-        return np.where((self.words[at] == word) & (word != 0), at, -1)
-
     def _successor(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return np.where((context >= 0) & (word >= 0), context * len(self.words) + word, -1)
-
-    def _pair(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return self._successor(self._number(before), self._number(word))
-
-    def _triple(self, earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return self._successor(self.pairs.find(self._pair(earlier, before)), self._number(word))
+        return np.where(context >= 0, context * self.words + word, -1)
 
     def shares(self, earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the pair and the triple that end in each word add to its probability; 0 for unknown ones."""
-        found = (self.pairs.find(self._pair(before, word)), self.pair_codes), (self.triples.find(self._triple(earlier, before, word)), self.triple_codes)
-        return tuple(np.where(at >= 0, np.exp(-np.append(codes, 0)[at] / _STEPS), 0.0) for at, codes in found)
+        """What the pair and the triple that end in each word add to its probability; 0 for unknown ones.  A missing ``earlier`` is -1."""
+        pair = self.pairs.find(self._successor(before, word))
+        triple = self.triples.find(self._successor(self.pairs.find(self._successor(earlier, before)), word))
+        return tuple(np.where(at >= 0, np.exp(-np.append(codes, 0)[at] / _STEPS), 0.0)
+                     for at, codes in ((pair, self.pair_codes), (triple, self.triple_codes)))
 
 
 class _Batch:
     """Tokens of a batch of texts, and its distinct n-grams of each length in the order of their hashes."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, bits: int):
         words, offsets = word_hashes(table.column("text"))
-        self.tokens, self.offsets = np.insert(words, offsets[1:], _U(END)), offsets + np.arange(len(offsets))
+        tokens, self.offsets = np.insert(words, offsets[1:], _U(END)), offsets + np.arange(len(offsets))
         self.train = np.repeat(~table.column("held_out").to_numpy(), np.diff(self.offsets))
-        self.before = np.append(_U(0), self.tokens[:-1])
-        self.before[self.offsets[:-1]] = _U(START)
-        self.earlier = np.append(_U(0), self.before[:-1])
-        self.earlier[self.offsets[:-1]] = _U(0)
-        pair = mix(self.before + _U(1)) ^ self.tokens
-        triple = mix(mix(self.earlier + _U(1)) ^ self.before) ^ self.tokens
+        before, earlier = self.contexts(tokens, _U(START), _U(0))
+        pair = mix(before + _U(1)) ^ tokens
+        triple = mix(mix(earlier + _U(1)) ^ before) ^ tokens
         # The first word of a text has no triple; its entry only repeats the pair and is never read.
-        self.grams = [np.unique((k >> _U(2)).astype(np.int64), return_index=True, return_inverse=True) for k in (self.tokens, pair, triple)]
+        self.grams = [np.unique((k >> _U(64 - b)).astype(np.int64), return_index=True, return_inverse=True)
+                      for k, b in ((tokens, WORD_BITS), (pair, bits), (triple, bits))]
+
+    def contexts(self, tokens: np.ndarray, start: int, nothing: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word before each token and the one before that; ``start``, then ``nothing``, ahead of a text."""
+        before = np.append(tokens[:1], tokens[:-1])
+        before[self.offsets[:-1]] = start
+        earlier = np.append(before[:1], before[:-1])
+        earlier[self.offsets[:-1]] = nothing
+        return before, earlier
 
     def counts(self, replies: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Corpus counts of the n-grams that end in each token, and of the contexts of its pair and triple."""
         replies = replies.sort_by([("level", "ascending"), ("shard", "ascending")])
         level, sent = replies.column("level").to_numpy(), replies.column("counts").to_pylist()
-        found = [np.frombuffer(b"".join(sent[i] for i in np.flatnonzero(level == k)), np.int64)[self.grams[k][2]] for k in range(LEVELS)]
+        found = [np.concatenate([_wide(sent[i]) for i in np.flatnonzero(level == k)])[self.grams[k][2]] for k in range(LEVELS)]
         first = self.offsets[:-1]
         contexts = [np.append(0, c[:-1]) for c in found[:2]]
         contexts[0][first] = found[0][self.offsets[1:] - 1]  # as many texts start as end
@@ -162,73 +164,103 @@ class _Batch:
         return found, contexts
 
 
-def _size_class(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(counts.astype(float))[1]
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in the fewest bytes each, after a byte that says how many."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
 
 
-def _send(shards: int) -> Callable[[pa.Table], pa.Table]:
-    """Distinct n-grams of a batch with their training counts, one row per length and shard."""
-    width = (1 << 62) // shards + 1
+def _wide(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, f"u{counts[0]}", offset=1).astype(np.int64)
 
-    def run(table: pa.Table) -> pa.Table:
-        batch, rows = _Batch(table), []
-        for level, (keys, _, place) in enumerate(batch.grams):
-            n = np.bincount(place, weights=batch.train, minlength=len(keys)).astype(np.int64)
-            owner, start = np.unique(keys // width, return_index=True)
-            for shard, a, b in zip(owner.tolist(), start, np.append(start[1:], len(keys))):
-                packed = EliasFano(keys[a:b] - shard * width)
-                rows.append((table.column("batch")[0].as_py(), level, shard, packed.shift, packed.low.tobytes(), packed.high.tobytes(), n[a:b].tobytes()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), _SENT.types)], schema=_SENT)
+
+def _pack(batch_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts as compressed batches, one row each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, target=batch_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
     return run
 
 
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all().combine_chunks()
+
+
 _SENT = pa.schema([("batch", pa.int64()), ("level", pa.int32()), ("shard", pa.int64()), ("shift", pa.int32()),
                    ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.binary())])
 
 
+def _send(shards: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Distinct n-grams of each batch with their training counts, one row per length and shard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, packed in ((r["batch"], r["texts"]) for b in batches for r in b.to_pylist()):
+            batch = _Batch(_unpack(packed), bits)
+            for level, (keys, _, place) in enumerate(batch.grams):
+                n = np.bincount(place, weights=batch.train, minlength=len(keys)).astype(np.int64)
+                width = (1 << (bits if level else WORD_BITS)) // shards + 1
+                owner, start = np.unique(keys // width, return_index=True)
+                rows = []
+                for shard, a, b in zip(owner.tolist(), start, np.append(start[1:], len(keys))):
+                    part = EliasFano(keys[a:b] - shard * width)
+                    rows.append((number, level, shard, part.shift, part.low.tobytes(), part.high.tobytes(), _narrow(n[a:b])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _SENT.types)], schema=_SENT)
+    return run
+
+
 def _add_up(table: pa.Table) -> pa.Table:
-    """Corpus counts of the n-grams of a shard, returned to each batch in the order in which it sent them."""
-    counts = [np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist()]
-    parts = zip(counts, *(table.column(c).to_pylist() for c in ("shift", "low", "high")))
-    keys, place = np.unique(np.concatenate([EliasFano.load(len(c), *packed).values() for c, *packed in parts]), return_inverse=True)
+    """Corpus counts of the n-grams of a shard, returned to each batch in the order in which it sent them.
+
+    One row also says how many n-grams have a count of each binary length, and the sum of these counts.
+    """
+    counts = [_wide(c) for c in table.column("counts").to_pylist()]
+    parts = zip(*(table.column(c).to_pylist() for c in ("shift", "low", "high")))
+    keys, place = np.unique(np.concatenate([EliasFano.load(*p).values() for p in parts]), return_inverse=True)
     total = np.bincount(place, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
     replies = np.split(total[place], np.cumsum([len(c) for c in counts])[:-1])
-    once = np.arange(len(counts)) == 0
+    length = np.frexp(total.astype(float))[1]
+    sizes = [{"n": int(n), "sum": int(s)} for n, s in zip(np.bincount(length, minlength=64), np.bincount(length, weights=total, minlength=64))]
     return pa.table({"batch": table.column("batch"), "level": table.column("level"), "shard": table.column("shard"),
-                     "counts": pa.array([r.tobytes() for r in replies], pa.binary()),
-                     "tokens": once * total.sum(), "distinct": once * np.count_nonzero(total)})
+                     "counts": pa.array([_narrow(r) for r in replies], pa.binary()),
+                     "sizes": pa.array([sizes] + [None] * (len(counts) - 1), pa.list_(pa.struct([("n", pa.int64()), ("sum", pa.int64())])))})
+
 
+def falling_power(contexts: np.ndarray, sums: np.ndarray, once: int) -> float:
+    """Power x for which contexts of count c, each expected to have c ** (1 - x) successors seen once, have ``once`` in all.
 
-def _novelty(texts: pa.Table, replies: pa.Table) -> pa.Table:
-    """Training tokens by level and size class of their context, and how many of them end an n-gram seen once."""
-    batch = _Batch(texts)
-    found, contexts = batch.counts(replies)
-    parts = []
-    for level in (1, 2):
-        use = batch.train & (contexts[level - 1] > 0)
-        size = _size_class(contexts[level - 1][use])
-        n, ones = np.bincount(size, minlength=64), np.bincount(size, weights=found[level][use] == 1, minlength=64)
-        parts.append(pa.table({"level": np.full(64, level, np.int32), "size": np.arange(64), "n": n.astype(np.int64), "ones": ones.astype(np.int64)}))
-    return pa.concat_tables(parts)
+    ``contexts``: how many there are in each class of similar counts, ``sums``: the sum of their counts.
+    """
+    held = contexts > 0
+    n, mean = contexts[held], sums[held] / contexts[held]
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        x = (low + high) / 2
+        low, high = (x, high) if (n * mean ** (1 - x)).sum() > once else (low, x)
+    return (low + high) / 2
 
 
-def _score(total: int, distinct: int, fresh: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Scores of a batch; ``fresh``: share of the shorter context by level and size class."""
+def _score(bits: int, total: int, distinct: int, powers: list[float]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores of a batch; ``powers``: how fast the share of the shorter context falls, for pairs and triples."""
     base = math.log10(total + 0.5 * (distinct + 1))
 
-    def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        batch = _Batch(texts)
+    def run(packed: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = _unpack(packed.column("texts")[0].as_py())
+        batch = _Batch(texts, bits)
         found, contexts = batch.counts(replies)
-        left = [np.where(c > 0, fresh[k][_size_class(c)], 1.0) for k, c in enumerate(contexts)]
-        levels = []
+        # A context seen once says little, but more than nothing.
+        left = [np.where(c > 0, np.minimum(np.maximum(c, 1.0) ** -x, 0.99), 1.0) for c, x in zip(contexts, powers)]
+        known, _, tokens = batch.grams[0]
+        before, earlier = batch.contexts(tokens, len(known), -1)
+        levels = [len(known) + 1]
         for k in (0, 1):
             one = batch.grams[k + 1][1]
             one = one[(found[k + 1][one] > 0) & (contexts[k][one] > 0)]
-            words = [batch.earlier, batch.before, batch.tokens][1 - k:]
-            levels += [np.stack([w[one] for w in words], axis=1), (1 - left[k][one]) * found[k + 1][one] / contexts[k][one]]
+            levels += [np.stack([w[one] for w in (earlier, before, tokens)[1 - k:]]), (1 - left[k][one]) * found[k + 1][one] / contexts[k][one]]
         plain = np.log10(found[0] + 0.5) - base
         model = 10.0 ** plain
-        for share, shorter in zip(Trie(*levels).shares(batch.earlier, batch.before, batch.tokens), left):
+        for share, shorter in zip(Trie(*levels).shares(earlier, before, tokens), left):
             model = share + shorter * model
         add = lambda values: np.add.reduceat(values, batch.offsets[:-1])
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(batch.offsets).astype(np.int64),
@@ -249,20 +281,20 @@ def score_texts(docs: DataFrame, held_out: Column, batch_bytes: int = BATCH_BYTE
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = max(1, math.ceil(size / batch_bytes))
-    dealt = source.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))).groupBy("batch")
-    sent = dealt.applyInArrow(_send(math.ceil(batches / BATCHES_PER_SHARD)),
-                              "batch long, level int, shard long, shift int, low binary, high binary, counts binary")
+    shards, bits = math.ceil((size + 1) / batch_bytes / BATCHES_PER_SHARD), min(WORD_BITS, size.bit_length() + SPARE_BITS)
+    packed = write_and_reload(source.mapInArrow(_pack(batch_bytes), "texts binary")
+                              .withColumn("batch", F.monotonically_increasing_id()), "text-batches")
+    sent = packed.mapInArrow(_send(shards, bits), "batch long, level int, shard long, shift int, low binary, high binary, counts binary")
     replies = write_and_reload(sent.groupBy("level", "shard").applyInArrow(
-        _add_up, "batch long, level int, shard long, counts binary, tokens long, distinct long"), "ngram-counts")
-    total, distinct = (n or 0 for n in replies.where("level = 0").agg(F.sum("tokens"), F.sum("distinct")).first())
-    answered = dealt.cogroup(replies.select("batch", "level", "shard", "counts").groupBy("batch"))
-    fresh = np.ones((2, 64))
-    for r in (answered.applyInArrow(_novelty, "level int, size long, n long, ones long")
-              .groupBy("level", "size").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")).collect()):
-        fresh[r.level - 1, r.size] = (r.ones + 0.5) / (r.n + 1)
-    return answered.applyInArrow(
-        _score(total, distinct, fresh),
+        _add_up, "batch long, level int, shard long, counts binary, sizes array<struct<n: long, sum: long>>"), "ngram-counts")
+    sizes = np.zeros((LEVELS, 64, 2), np.int64)
+    for r in (replies.where("sizes is not null").select("level", F.posexplode("sizes")).groupBy("level", "pos")
+              .agg(F.sum("col.n").alias("n"), F.sum("col.sum").alias("sum")).collect()):
+        sizes[r.level, r.pos] = r.n, r.sum
+    distinct, total = sizes[0, 1:].sum(axis=0).tolist()
+    powers = [falling_power(*sizes[k, 1:].T, sizes[k + 1, 1, 0]) for k in (0, 1)]
+    return packed.groupBy("batch").cogroup(replies.select("batch", "level", "shard", "counts").groupBy("batch")).applyInArrow(
+        _score(bits, total, distinct, powers),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

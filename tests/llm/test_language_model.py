@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.language_model import EliasFano, Trie, score_texts
+from tessera.llm.language_model import EliasFano, Trie, falling_power, score_texts
 
 
 def test_elias_fano_finds_exactly_its_values():
@@ -25,14 +25,14 @@ def test_elias_fano_round_trip():
     for top, n in ((2**62, 1), (2**62, 3000), (40, 3000), (5, 0)):
         values = np.sort(rng.integers(0, top, n))
         packed = EliasFano(values)
-        assert (EliasFano.load(n, packed.shift, packed.low.tobytes(), packed.high.tobytes()).values() == values).all()
+        assert (EliasFano.load(packed.shift, packed.low.tobytes(), packed.high.tobytes()).values() == values).all()
 
 
 def test_trie_returns_the_shares_of_its_ngrams():
-    pairs = np.array([(1, 2), (1, 3), (2, 3), (9, 1)], np.uint64)
-    triples = np.array([(1, 2, 3), (9, 1, 2)], np.uint64)
-    trie = Trie(pairs, np.array([0.5, 1e-9, 0.25, 1.0]), triples, np.array([0.125, 0.75]))
-    asked = np.array([(0, 1, 2), (7, 1, 3), (1, 2, 3), (9, 1, 2), (2, 2, 2), (0, 9, 8)], np.uint64).T
+    pairs = np.array([(1, 2), (1, 3), (2, 3), (9, 1)]).T
+    triples = np.array([(1, 2, 3), (9, 1, 2)]).T
+    trie = Trie(10, pairs, np.array([0.5, 1e-9, 0.25, 1.0]), triples, np.array([0.125, 0.75]))
+    asked = np.array([(-1, 1, 2), (7, 1, 3), (1, 2, 3), (9, 1, 2), (2, 2, 2), (0, 9, 8)]).T
     pair, triple = trie.shares(*asked)
     assert pair == pytest.approx([0.5, 1e-9, 0.25, 0.5, 0, 0], rel=1e-3)
     assert triple == pytest.approx([0, 0, 0.125, 0.75, 0, 0], rel=1e-3)
@@ -80,12 +80,12 @@ def test_scores_equal_a_plain_model_for_any_batch_size(spark):
             counts[k][gram] += 1
             if k:
                 contexts[k][gram[:-1]] += 1
-    seen, ones = Counter(), Counter()
-    for grams in trained:
-        for k, gram in list(enumerate(grams))[1:]:
-            size = k, contexts[k][gram[:-1]].bit_length()
-            seen[size] += 1
-            ones[size] += counts[k][gram] == 1
+    counts[2].update((None, *grams[0]) for t in (t for i, t in rows if i % 5 != 2) for grams in [next(ngrams(t))])
+    powers = [0.0]
+    for shorter, longer in zip(counts, counts[1:]):
+        size = np.array([(c.bit_length(), c) for c in shorter.values()])
+        n, sums = np.bincount(size[:, 0], minlength=64), np.bincount(size[:, 0], weights=size[:, 1], minlength=64)
+        powers.append(falling_power(n, sums, sum(c == 1 for c in longer.values())))
     total = sum(counts[0].values())
 
     def score(text):
@@ -94,7 +94,7 @@ def test_scores_equal_a_plain_model_for_any_batch_size(spark):
             p = (counts[0][grams[0]] + 0.5) / (total + 0.5 * (len(counts[0]) + 1))
             for k, gram in list(enumerate(grams))[1:]:
                 if n := contexts[k][gram[:-1]]:
-                    new = (ones[k, n.bit_length()] + 0.5) / (seen[k, n.bit_length()] + 1)
+                    new = min(n ** -powers[k], 0.99)
                     p = new * p + (1 - new) * counts[k][gram] / n
             out += math.log10(p)
         return out
@@ -103,3 +103,10 @@ def test_scores_equal_a_plain_model_for_any_batch_size(spark):
         got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 == 2, size).collect()}
         assert got == pytest.approx({i: score(t) for i, t in rows}, rel=1e-3)
         assert got[500] == got[501]
+
+
+def test_falling_power_meets_the_number_seen_once():
+    contexts, sums = np.array([100, 10, 1]), np.array([100, 60, 900])
+    x = falling_power(contexts, sums, 180)
+    assert (contexts * (sums / contexts) ** (1 - x)).sum() == pytest.approx(180)
+    assert falling_power(contexts, sums, 0) == pytest.approx(1)
