@@ -80,27 +80,21 @@ def nan_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in columns})
 
 
-# Largest codebook broadcast to the executors; a bigger one is joined by a shuffle instead.
-BROADCAST_CODEBOOK_ROWS = 1_000_000
-
-
 def decode_codes(df: DataFrame, codebook: DataFrame, columns: Sequence[str], on_unknown: str = "null",
                  suffix: str = "_label") -> DataFrame:
     """Add ``<column><suffix>``: the codebook label of each coded column.
 
     ``codebook`` is long (variable, code, label); labels are trimmed, and a (variable, code)
     listed twice takes the smallest spelling.  An unknown code gives NULL, or with
-    ``on_unknown="raise"`` a ValueError naming the columns that hold unknown codes.  The codebook
-    is broadcast only after its size is checked.
+    ``on_unknown="raise"`` a ValueError naming the columns that hold unknown codes.  Spark
+    broadcasts the codebook if its size in bytes allows.
     """
     book = (codebook.where(F.col("variable").isin(list(columns)))
             .groupBy("variable", "code").agg(F.min(F.trim("label")).alias("label")))
-    small = book.count() <= BROADCAST_CODEBOOK_ROWS
     out = df
     for c in columns:
         lab = book.where(F.col("variable") == c).select(F.col("code").alias(f"__code_{c}"),
                                                         F.col("label").alias(f"{c}{suffix}"))
-        lab = F.broadcast(lab) if small else lab
         out = out.join(lab, out[c] == lab[f"__code_{c}"], "left").drop(f"__code_{c}")
     if on_unknown == "raise":
         bad = out.agg(*[F.count_if(F.col(c).isNotNull() & F.col(f"{c}{suffix}").isNull()).alias(c)
