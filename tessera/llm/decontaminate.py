@@ -1,21 +1,23 @@
 """Find benchmark passages in documents, paraphrased ones too, by latent semantic retrieval.
 
-Terms are hashed words, weighted by how few documents hold them.  A randomised singular value
-decomposition of the benchmark's TF-IDF passages gives a small latent space: two distributed
-passes over the passages, of which only matrices of a fixed size reach the driver.  Every document
-is cut into overlapping windows, and a window whose projection comes close to a benchmark passage
-is a candidate.  A candidate counts when the passage's words largely return in order (longest common
-subsequence), or when about half do and the passage's last sentence, its answer, returns whole.
-
-The benchmark is compared in blocks of a bounded size, each broadcast to all tasks; documents are
-never shuffled.  Passages of fewer than ``LEAST_WORDS`` words are too common to prove anything and
-match nothing.
+Terms are hashed words, weighted by how few documents hold them.  The benchmark is dealt into small
+groups of passages, and a randomised singular value decomposition of each group's TF-IDF rows gives
+it a latent space of its own, so that the space keeps most of every passage however large the
+benchmark is.  Every document is cut into overlapping windows, and a window whose projection comes
+close to a benchmark passage is a candidate.  A candidate counts when the passage's words largely
+return in order (longest common subsequence), or when about half do and the passage's last sentence,
+its answer, returns whole.  Word-for-word copies are also looked up by their first words, so finding
+them does not depend on how rare their words are.
+
+Some groups at a time are broadcast to all tasks; documents are never shuffled.  Passages of fewer
+than ``LEAST_WORDS`` words are too common to prove anything and match nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,9 @@ LEAST_WORDS = 8
 COSINE = 0.28
 SAME_ORDER = 0.7
 WITH_ANSWER = 0.5
-BLOCK_BYTES = 4 << 20
+GROUP_PASSAGES = 256
+GROUP_BYTES = 64 << 10
+GROUPS_AT_ONCE = 16
 _TERMS = 1 << TERM_BITS
 _U = np.uint64
 
@@ -67,45 +71,30 @@ def _pieces(n: int) -> list[tuple[int, int]]:
     return [(n * k // parts, n * (k + 1) // parts) for k in range(parts)]
 
 
-def _passage_vectors(column: pa.Array, idf: np.ndarray) -> np.ndarray:
-    words, offsets = word_hashes(column)
-    spans = [(offsets[k] + a, offsets[k] + b) for k in range(len(offsets) - 1) for a, b in _pieces(offsets[k + 1] - offsets[k])]
-    out = np.zeros((len(spans), _TERMS), np.float32)
-    for row, (a, b) in zip(out, spans):
-        term = _terms(words[a:b])
+def _passage_vectors(passages: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(passages), _TERMS), np.float32)
+    for row, words in zip(out, passages):
+        term = _terms(words)
         np.add.at(row, term, idf[term])
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def latent_space(items: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Terms x rank matrix of leading right singular vectors of the passages' TF-IDF matrix."""
-    wide = rank + 10
-    start = np.random.default_rng(7).standard_normal((_TERMS, wide), np.float32)
-
-    def summed(step: Callable[[np.ndarray], np.ndarray], cells: int) -> np.ndarray:
-        """Sum of ``step`` over all passages: each task adds up its own, then each block of rows is added."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((cells, wide), np.float32)
-            for batch in text_slices(batches, target=1 << 15):
-                total += step(_passage_vectors(batch.column("text"), idf))
-            blocks = range(0, cells, 1024)
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array([total[k:k + 1024].tobytes() for k in blocks])],
-                                             names=["block", "part"])
-
-        def add(table: pa.Table) -> pa.Table:
-            parts = [np.frombuffer(p.as_py(), np.float32) for p in table.column("part")]
-            return pa.table({"block": table.column("block")[:1], "part": [np.sum(parts, axis=0).tobytes()]})
+def latent_space(passages: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Columns x rank matrix of leading right singular vectors of the passages' TF-IDF rows."""
+    start = np.random.default_rng(7).standard_normal((passages.shape[1], rank + 10), np.float32)
+    basis, _ = np.linalg.qr(passages.T @ (passages @ start))
+    small = passages @ basis
+    values, turn = np.linalg.eigh(small.T @ small)
+    return (basis @ turn[:, np.argsort(-values)[:rank]]).astype(np.float32)
 
-        schema = "block long, part binary"
-        rows = items.select("text").mapInArrow(run, schema).groupBy("block").applyInArrow(add, schema).collect()
-        return np.frombuffer(b"".join(r.part for r in sorted(rows)), np.float32).reshape(cells, wide)
 
-    basis, _ = np.linalg.qr(summed(lambda a: a.T @ (a @ start), _TERMS))
-    basis = basis.astype(np.float32)
-    gram = summed(lambda a: (a @ basis).T @ (a @ basis), wide)
-    values, turn = np.linalg.eigh(gram)
-    best = np.argsort(-values)[:rank]
-    return (basis @ turn[:, best]).astype(np.float32)
+def _heads(words: np.ndarray) -> np.ndarray:
+    """Hash of the ``LEAST_WORDS`` words from each place on, as far as there are so many."""
+    n = max(0, len(words) - LEAST_WORDS + 1)
+    value = np.zeros(n, _U)
+    for k in range(LEAST_WORDS):
+        value = value * _U(0x9E3779B97F4A7C15) + words[k:k + n]
+    return value
 
 
 def common_order(passage: list[int], text: list[int]) -> int:
@@ -132,65 +121,84 @@ def _holds(text: list[int], part: list[int]) -> bool:
     return any(text[k:k + len(part)] == part for k in range(len(text) - len(part) + 1))
 
 
+class Texts:
+    """Words of a string column, and the steps of ``STEP`` words from which windows start."""
+
+    def __init__(self, column: pa.Array, idf: np.ndarray):
+        self.words, self.offsets = word_hashes(column)
+        n = np.diff(self.offsets)
+        self.owner = np.repeat(np.arange(len(n)), n)
+        self.heads = _heads(self.words)
+        self.terms = _terms(self.words)
+        self.inside = (np.arange(len(self.words)) - self.offsets[:-1][self.owner]) % STEP
+        self.first = np.flatnonzero(self.inside == 0)
+        self.step = np.cumsum(self.inside == 0) - 1
+        text = np.append(self.owner[self.first], [-1, -1, -1])
+        # Whether the step k further on belongs to the same text, for windows of four steps.
+        self.same = [text[:len(self.first)] == text[k:len(self.first) + k] for k in range(4)]
+        weight = idf[self.terms]
+        power = np.add.reduceat(weight * weight, self.first) if len(self.first) else np.zeros(0, np.float32)
+        self.norms = np.sqrt(np.maximum(self.windows(power[:, None])[:, 0], 1e-9))
+
+    def windows(self, steps: np.ndarray) -> np.ndarray:
+        """Sum of the rows of each window's steps."""
+        total = steps.copy()
+        for k in (1, 2, 3):
+            total[:-k] += np.where(self.same[k][:-k, None], steps[k:], 0)
+        return total
+
+
 class PassageIndex:
-    """One block of benchmark passages, ready to be looked up in document texts."""
-
-    def __init__(self, ids: list[str], texts: list[str], idf: np.ndarray, space: np.ndarray):
-        self.idf = idf
-        answers = [t.rstrip(" .!?\n")[max(t.rstrip(" .!?\n").rfind(c) for c in ".!?\n") + 1:] for t in texts]
-        words, offsets = word_hashes(pa.array(texts, pa.string()))
-        ends, bounds = word_hashes(pa.array(answers, pa.string()))
-        self.ids, self.words, self.answers = [], [], []
-        kept = []
-        for k, item in enumerate(ids):
-            whole = words[offsets[k]:offsets[k + 1]].tolist()
-            pieces = _pieces(len(whole))
-            for a, b in pieces:
-                kept.append(b - a >= LEAST_WORDS)
-                if kept[-1]:
-                    self.ids.append(item)
-                    self.words.append(whole[a:b])
-                    self.answers.append(ends[bounds[k]:bounds[k + 1] - 1].tolist() if b == len(whole) else [])
-        vectors = _passage_vectors(pa.array(texts, pa.string()), idf)[np.array(kept, bool)] @ space
-        self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-        known = np.flatnonzero((space != 0).any(axis=1))
-        # Weighted projections of the benchmark's terms; all other terms share the last row, of zeros.
+    """A group of benchmark passages with their latent space, ready to be looked up in texts."""
+
+    def __init__(self, passages: list[tuple[str, np.ndarray, list[int]]], idf: np.ndarray):
+        self.ids = [item for item, _, _ in passages]
+        self.words = [words.tolist() for _, words, _ in passages]
+        self.answers = [answer for _, _, answer in passages]
+        full = _passage_vectors([words for _, words, _ in passages], idf)
+        known = np.flatnonzero(full.any(axis=0))
+        space = latent_space(full[:, known])
+        vectors = full[:, known] @ space
+        # Divided by the squared norm: once for unit length, once for the share that the space keeps.
+        self.vectors = vectors / np.maximum(np.sum(vectors * vectors, axis=1, keepdims=True), 1e-9)
+        # Weighted projections of the group's terms; all other terms share the last row, of zeros.
         self.place = np.full(_TERMS, len(known))
         self.place[known] = np.arange(len(known))
-        self.table = np.append(space[known] * idf[known, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
-
-    def matches(self, column: pa.Array) -> list[tuple[int, int]]:
-        """Pairs (row of the column, passage number) that the texts hold."""
-        words, offsets = word_hashes(column)
-        n = np.diff(offsets)
-        if not len(words) or not self.ids:
-            return []
-        owner = np.repeat(np.arange(len(n)), n)
-        inside = (np.arange(len(words)) - offsets[:-1][owner]) % STEP
-        first = np.flatnonzero(inside == 0)
-        term = _terms(words)
-        weight = self.idf[term]
-        places = np.full((STEP, len(first) + 3), len(self.table) - 1)
-        places[inside, np.cumsum(inside == 0) - 1] = self.place[term]
+        self.table = np.append(space * idf[known, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
+        self.starts: dict[int, list[int]] = {}
+        self.seen = np.zeros(1 << 16, bool)
+        for k, (_, words, _) in enumerate(passages):
+            head = int(_heads(words[:LEAST_WORDS])[0])
+            self.starts.setdefault(head, []).append(k)
+            self.seen[head >> 48] = True
+
+    def copies(self, texts: Texts) -> set[tuple[int, int]]:
+        """Pairs (text, passage) where the text holds the passage word for word."""
+        out = set()
+        for at in np.flatnonzero(self.seen[texts.heads >> _U(48)]).tolist():
+            for passage in self.starts.get(int(texts.heads[at]), ()):
+                row, wanted = int(texts.owner[at]), self.words[passage]
+                end = at + len(wanted)
+                if (row, passage) not in out and end <= texts.offsets[row + 1] and texts.words[at:end].tolist() == wanted:
+                    out.add((row, passage))
+        return out
+
+    def matches(self, texts: Texts) -> set[tuple[int, int]]:
+        """Pairs (text, passage) where the text holds the passage, also paraphrased."""
+        out = self.copies(texts)
+        places = np.full((STEP, len(texts.first)), len(self.table) - 1)
+        places[texts.inside, texts.step] = self.place[texts.terms]
         latent = self.table[places[0]]
         for line in places[1:]:
             latent += self.table[line]
-        power = np.append(np.add.reduceat(weight * weight, first), np.zeros(3, np.float32))
-        text = np.append(owner[first], [-1, -1, -1])
-        for k in (1, 2, 3):
-            same = (text[:len(first)] == text[k:len(first) + k])[:, None]
-            if k == 1:
-                total, size = latent[:len(first)].copy(), power[:len(first)].copy()
-            total += np.where(same, latent[k:len(first) + k], 0)
-            size += np.where(same[:, 0], power[k:len(first) + k], 0)
-        close = total @ self.vectors.T >= COSINE * np.sqrt(np.maximum(size, 1e-9))[:, None]
-        out = set()
+        close = texts.windows(latent) @ self.vectors.T >= COSINE * texts.norms[:, None]
         for window, passage in zip(*np.nonzero(close)):
-            row = int(text[window])
+            first = int(texts.first[window])
+            row = int(texts.owner[first])
             if (row, int(passage)) in out:
                 continue
-            a = max(int(first[window]) - STEP, int(offsets[row]))
-            part = words[a:min(int(first[window]) + 5 * STEP, int(offsets[row + 1]))].tolist()
+            a = max(first - STEP, int(texts.offsets[row]))
+            part = texts.words[a:min(first + 5 * STEP, int(texts.offsets[row + 1]))].tolist()
             wanted, answer = self.words[passage], self.answers[passage]
             present = set(part)
             if sum(map(present.__contains__, wanted)) < WITH_ANSWER * len(wanted):
@@ -198,21 +206,58 @@ class PassageIndex:
             answered = len(answer) >= 3 and _holds(part, answer)
             if _returns(wanted, part, WITH_ANSWER if answered else SAME_ORDER):
                 out.add((row, int(passage)))
-        return sorted(out)
+        return out
+
 
+class PassageBlock:
+    """Some groups of passages, looked up together."""
 
-def passage_blocks(docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[PassageIndex]:
-    """Indexes over the benchmark's ``item_id`` and ``text``, of about ``block_bytes`` of text each."""
+    def __init__(self, groups: list[PassageIndex], idf: np.ndarray):
+        self.groups, self.idf = groups, idf
+
+    def matches(self, column: pa.Array) -> list[tuple[int, str]]:
+        """Pairs (row of the column, item) that the texts hold."""
+        texts = Texts(column, self.idf)
+        if not len(texts.words):
+            return []
+        return sorted({(row, group.ids[passage]) for group in self.groups for row, passage in group.matches(texts)})
+
+
+def index_passages(ids: list[str], texts: list[str], idf: np.ndarray) -> list[PassageIndex]:
+    """Indexes over the pieces of these items, of at most ``GROUP_PASSAGES`` pieces each."""
+    answers = [t.rstrip(" .!?\n")[max(t.rstrip(" .!?\n").rfind(c) for c in ".!?\n") + 1:] for t in texts]
+    words, offsets = word_hashes(pa.array(texts, pa.string()))
+    ends, bounds = word_hashes(pa.array(answers, pa.string()))
+    found = []
+    for k, item in enumerate(ids):
+        whole = words[offsets[k]:offsets[k + 1]]
+        for a, b in _pieces(len(whole)):
+            if b - a >= LEAST_WORDS:
+                found.append((item, whole[a:b], ends[bounds[k]:bounds[k + 1] - 1].tolist() if b == len(whole) else []))
+    groups = math.ceil(len(found) / GROUP_PASSAGES)
+    return [PassageIndex(found[k::groups], idf) for k in range(groups)]
+
+
+def passage_blocks(docs: DataFrame, items: DataFrame) -> Iterator[PassageBlock]:
+    """Indexes over the benchmark's ``item_id`` and ``text``, ``GROUPS_AT_ONCE`` groups of items at a time."""
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0]
     if not size:
         return
     idf = rarity(docs)
-    space = latent_space(items, idf)
-    blocks = math.ceil(size / block_bytes)
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        yield PassageIndex([r.item_id for r in rows], [r.text for r in rows], idf, space)
+    groups = math.ceil(size / GROUP_BYTES)
+
+    def build(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        made = index_passages(table["item_id"].to_pylist(), table["text"].to_pylist(), idf)
+        return pa.table({"built": pa.array([pickle.dumps(m) for m in made], pa.binary())})
+
+    dealt = items.withColumn("group", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)))
+    for k in range(0, groups, GROUPS_AT_ONCE):
+        some = dealt.where(F.col("group").between(k, k + GROUPS_AT_ONCE - 1))
+        made = some.groupBy("group").applyInArrow(build, "built binary").collect()
+        if made:
+            yield PassageBlock([pickle.loads(r.built) for r in made], idf)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -223,14 +268,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     kind = items.schema["item_id"].dataType
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id string")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    for index in passage_blocks(docs, items):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for block in passage_blocks(docs, items):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, target=1 << 19):
                 pairs = shared.value.matches(batch.column("text"))
                 ids = batch.column("doc_id").take(pa.array([r for r, _ in pairs], pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array([shared.value.ids[p] for _, p in pairs], pa.string())], names=["doc_id", "item_id"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array([item for _, item in pairs], pa.string())], names=["doc_id", "item_id"])
 
         found = found.unionByName(texts.mapInArrow(search, found.schema))
     return found.distinct().withColumn("item_id", F.col("item_id").cast(kind))
@@ -239,8 +284,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that hold no benchmark item."""
     clean = docs
-    for index in passage_blocks(docs, items):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for block in passage_blocks(docs, items):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, target=1 << 19):

@@ -44,3 +44,29 @@ def test_copied_and_paraphrased_passages_are_found(spark):
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - set(held)
     assert find_leaks(docs, bench.limit(0)).count() == 0 and drop_leaks(docs, bench.limit(0)).count() == len(rows)
     assert find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_copies_are_found_in_a_benchmark_of_thousands_of_items(spark):
+    rng = random.Random(5)
+    words = [a + b + c for a in "bcdfghjklmnp" for b in ("ade", "ilo", "oru", "est", "ing") for c in "aeioubcdfghjklmnpqrst"]
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    items = [(k, text(rng.randint(10, 45))) for k in range(4000)]
+    copied = {k: f"{text(rng.randint(0, 90))} {items[k][1]} {text(60)}" for k in range(0, 4000, 20)}
+    changed = {}
+    for k in range(1, 4000, 40):
+        other = items[k][1].split()
+        other[::6] = ["other"] * len(other[::6])
+        changed[k] = f"{text(40)} {' '.join(other)} {text(20)}"
+    docs = spark.createDataFrame([*copied.items(), *changed.items(), *((k, text(200)) for k in range(5000, 5100))], "doc_id long, text string")
+    pairs = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id int, text string")).collect()}
+    assert {(k, k) for k in copied} <= pairs
+    assert len(pairs & {(k, k) for k in changed}) >= 0.95 * len(changed)
+    assert all(d == i for d, i in pairs)
+
+
+def test_copies_of_common_words_among_rare_ones_are_found(spark):
+    item = "what is the name of the one that is here"
+    rare = lambda k: " ".join(f"w{k}x{j}" for j in range(90))
+    rows = [(k, f"{' '.join(sorted(item.split()))} {rare(k)}") for k in range(50)] + [(99, f"{rare(98)} {item} {rare(99)}")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert [tuple(r) for r in found.collect()] == [(99, 1)]
