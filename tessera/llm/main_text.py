@@ -19,10 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import write_and_reload
 from tessera.sources.tables import table_path
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
+ENOUGH_PAGES = 20
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style noscript template textarea title svg iframe object select".split())
@@ -108,7 +110,7 @@ def _article(root: Node) -> list[Node]:
 
 
 def subtree_hashes(root: Node) -> dict[int, int]:
-    """64-bit hash of tag, text and children for each container element, by the element's ``id``."""
+    """64-bit hash of tag, text and children for ``root`` and each container element, by the element's ``id``."""
     order, todo, digest, out = [], [root], {}, {}
     while todo:
         node = todo.pop()
@@ -119,7 +121,7 @@ def subtree_hashes(root: Node) -> dict[int, int]:
         for part in node.parts:
             h.update(digest[id(part)] if isinstance(part, Node) else _SPACE.sub(" ", part).encode("utf-8", "replace"))
         digest[id(node)] = h.digest()
-        if node.tag in _CONTAINERS:
+        if node is root or node.tag in _CONTAINERS:
             out[id(node)] = int.from_bytes(digest[id(node)], "big", signed=True)
     return out
 
@@ -161,13 +163,18 @@ def page_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def _containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of each page's containers, and one row whose ``part`` is the hash of the whole main part."""
     for batch in batches:
         rows = []
         for page_id, host, page in batch.itertuples(index=False):
             root = parse(page)
-            whole = int.from_bytes(blake2b(page.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-            found = {h for top in _article(root) or [root] for h in subtree_hashes(top).values()}
-            rows += [(page_id, host, whole, h) for h in found]
+            main, found = blake2b(digest_size=8), set()
+            for top in _article(root) or [root]:
+                hashes = subtree_hashes(top)
+                main.update(hashes.pop(id(top)).to_bytes(8, "big", signed=True))
+                found.update(hashes.values())
+            whole = int.from_bytes(main.digest(), "big", signed=True)
+            rows += [(page_id, host, whole, h) for h in (whole, *found)]
         yield pd.DataFrame(rows, columns=["page_id", "host", "whole", "part"])
 
 
@@ -176,16 +183,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  A null page is empty
     and has an empty text.  Pages without an address form one host.  A subtree belongs to the
-    template when at least ``LEAST_PAGES`` different pages and ``LEAST_SHARE`` of the host's pages have it.
+    template when ``ENOUGH_PAGES`` different pages have it, or at least ``LEAST_PAGES`` that make up
+    ``LEAST_SHARE`` of the host's different pages.  Pages with the same main part count as one.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     source = pages.select("page_id", "url", host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    parts = source.select("page_id", "host", "html").mapInPandas(_containers, f"page_id {kind}, host string, whole long, part long")
-    often = (parts.groupBy("host", "part", "whole").agg(F.lit(1).alias("one"))
+    parts = write_and_reload(source.select("page_id", "host", "html").mapInPandas(
+        _containers, f"page_id {kind}, host string, whole long, part long"), "page-parts")
+    often = (parts.where("part <> whole").groupBy("host", "part", "whole").agg(F.lit(1).alias("one"))
              .groupBy("host", "part").agg(F.count("one").alias("n")).where(F.col("n") >= LEAST_PAGES))
-    hosts = source.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    template = often.join(hosts, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("host", "part")
+    hosts = parts.where("part = whole").select("host", "whole").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    enough = F.least(F.lit(ENOUGH_PAGES), LEAST_SHARE * F.col("pages"))
+    template = often.join(hosts, "host").where(F.col("n") >= enough).select("host", "part")
     marked = parts.join(template, ["host", "part"]).groupBy("page_id").agg(F.collect_set("part").alias("template"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

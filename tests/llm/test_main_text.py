@@ -27,3 +27,17 @@ def test_site_template_goes_by_repetition_and_copies_do_not_count(spark):
     assert all(got[k].text == f"Story number {k}." for k in range(8))
     assert all(got[20 + k].text == "Same page." for k in range(8))
     assert (got[40].text, got[40].n_chars, got[41].text, got[41].n_chars) == ("", 0, "Text", 4)
+
+
+def test_copied_pages_and_large_hosts_keep_no_template(spark):
+    box = "<div><p>Follow our site for more.</p></div>"
+    page = lambda k, extra="": f"<head><script>track({k})</script></head><body>{extra}<div><p>Story {k}.</p></div></body>"
+    copied = [(k, "https://a.example/", page(min(k, 8), box)) for k in range(108)]
+    large = [(1000 + k, "https://b.example/", page(k, box if k < 30 else "")) for k in range(600)]
+    shared = "<article><div><p>One story.</p></div></article>"
+    same = [(2000 + k, "https://c.example/", f"<body><p>Page {k}</p>{shared}</body>") for k in range(40)]
+    out = extract_main_text(spark.createDataFrame(copied + large + same, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in out.collect()}
+    assert all(got[k] == f"Story {min(k, 8)}." for k in range(108))
+    assert all(got[1000 + k] == f"Story {k}." for k in range(600))
+    assert all(got[2000 + k] == "One story." for k in range(40))
