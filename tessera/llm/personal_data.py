@@ -5,8 +5,8 @@ spans, which may overlap.  Boosted trees judge those by format and context: leng
 separators, the characters around them and telling words before them.  The trees learn which
 proposals coincide with base spans, without seeing the signs that define these (the plus of a
 phone number, the check digit of a card), so that look-alikes in the same surroundings score
-high too.  Per kind, the threshold is the lowest score from which held-out proposals are right
-often enough.
+high too.  They learn from a bounded sample of each kind.  Per kind, the threshold is the lowest
+score from which proposals are right often enough, counted over all that the trees have not seen.
 
 Everything runs as DataFrame expressions: the trees become one Column, and texts are neither
 shuffled nor sent to Python.
@@ -27,6 +27,7 @@ from tessera.sources.tables import table_path
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 20_000
 PRECISION = 0.9
+_PLACES = (1 << 63) - 1
 
 # Each pattern starts only where a run of its first characters starts (or the last match ended),
 # and gives nothing back, so that long runs cost linear time.
@@ -144,13 +145,25 @@ def _tree(node) -> tuple | float:
 def fit_spans(found: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> SpanModel:
     """Train on at most ``sample`` proposals of ``found`` (``doc_id``, ``proposed``), chosen by a hash.
 
-    Three quarters train the trees and the rest sets the thresholds.  Without proposals of both
-    sorts no model can be told apart from chance, and nothing is added to the base spans.
+    Each kind gives an equal part of the sample, but at most three quarters of its proposals; all
+    others set the thresholds.  Without proposals of both sorts no model can be told apart from
+    chance, and nothing is added to the base spans.
     """
     rows = found.select("doc_id", F.explode("proposed").alias("p")).select(
-        F.xxhash64("doc_id", "p.start").alias("place"), "p.kind", "p.features", F.col("p.known").cast("int").alias("label"))
-    rows = write_and_reload(rows.orderBy("place", "kind").limit(sample), "span-sample")
-    train, held = rows.where("pmod(place, 4) > 0"), rows.where("pmod(place, 4) = 0")
+        F.shiftrightunsigned(F.xxhash64("doc_id", "p.start"), 1).alias("place"), "p.kind", "p.features",
+        F.col("p.known").cast("int").alias("label"))
+    number = {r.kind: r.n for r in rows.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted = [min(sample // len(KINDS), number.get(k, 0) * 3 // 4) for k in range(len(KINDS))]
+
+    def limit(places: list[int]) -> Column:
+        return F.element_at(F.array(*[F.lit(p).cast("long") for p in places]), F.col("kind") + 1)
+
+    # Places are spread evenly, so the lowest ones of each kind lie below a bound with some room.
+    room = [min(_PLACES, _PLACES * (2 * n + 50) // max(number.get(k, 0), 1)) for k, n in enumerate(wanted)]
+    drawn = write_and_reload(rows.where(F.col("place") <= limit(room)), "span-sample")
+    places = drawn.select("kind", "place").toPandas()
+    last = [int(places.place[places.kind == k].nsmallest(n).max()) if n else -1 for k, n in enumerate(wanted)]
+    train, held = drawn.where(F.col("place") <= limit(last)), rows.where(F.col("place") > limit(last))
     if train.select("label").distinct().count() < 2:
         return NO_MODEL
     fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(

@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from tessera.llm.personal_data import find_personal_data, redact
+from tessera.llm.personal_data import find_personal_data, fit_spans, redact, scan
 
 KINDS = ["email", "ip", "card", "phone"]
 PATTERNS = {
@@ -65,3 +65,12 @@ def test_redacted_texts_hold_no_base_span(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs).count() == 0 and redact(docs).count() == 0
+
+
+def test_a_rare_kind_keeps_its_threshold_beside_a_frequent_one(spark):
+    # Addresses and numbers are made up for the test.
+    rows = [(k, " ".join(f"lot {k:04d}{j:06d} sold" for j in range(20))) for k in range(400)]
+    rows += [(1000 + k, f"write to user{k}@example.com soon") for k in range(8)]
+    model = fit_spans(scan(spark.createDataFrame(rows, "doc_id long, text string")), sample=400)
+    assert model.thresholds[0] < float("inf")
+    assert model.thresholds[3] == float("inf")
