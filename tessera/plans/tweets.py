@@ -150,8 +150,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed hashed 1- and 2-gram counts of hate tweets in 2^20 buckets, L2-normalised."""
-    counts = task_ngrams(spark, data_dir, HATE, (1, 2))
+    """Signed hashed 1- and 2-gram counts of every tweet in 2^20 buckets, L2-normalised."""
+    counts = textops.ngram_counts(tokenized(tweets(spark, data_dir)), "tweet_id", "tokens", (1, 2))
     return textops.hashed_features(counts, "tweet_id")
 
 
