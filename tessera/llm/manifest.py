@@ -37,17 +37,13 @@ def row_digest(columns: Sequence[Column]) -> Column:
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     """Add the joined digests of the siblings before (``left``) and after (``right``) each node."""
-    slot = F.col("place") % fanout
-    for shift in range(1, fanout):
-        asks = F.col("place") - slot + F.pmod(slot - shift, F.lit(fanout))
-        sibling = nodes.select("grp", asks.alias("place"), F.col("digest").alias(f"sibling_{shift}"))
-        nodes = nodes.join(sibling, ["grp", "place"], "left")
-    none = F.lit(bytearray())
-    found = [F.coalesce(f"sibling_{shift}", none) for shift in range(1, fanout)]
-    return nodes.withColumns({
-        "left": F.concat(*[F.when(slot + shift >= fanout, d).otherwise(none) for shift, d in enumerate(found, 1)]),
-        "right": F.concat(*[F.when(slot + shift < fanout, d).otherwise(none) for shift, d in enumerate(found, 1)]),
-    }).drop(*[f"sibling_{shift}" for shift in range(1, fanout)])
+    asks = nodes.selectExpr("grp", "place AS node", f"explode(sequence(1, {fanout - 1})) AS shift").selectExpr(
+        "grp", "node", f"node - node % {fanout} + (node + shift) % {fanout} AS place")
+    siblings = (asks.join(nodes.select("grp", "place", "digest"), ["grp", "place"])
+                .groupBy("grp", F.col("node").alias("place")).agg(F.expr("sort_array(collect_list(struct(place, digest))) AS siblings")))
+    joined = "coalesce(aggregate(filter(siblings, s -> s.place {} place), X'', (all, s) -> concat(all, s.digest)), X'')"
+    return (nodes.join(siblings, ["grp", "place"], "left")
+            .selectExpr(*nodes.columns, joined.format("<") + " AS left", joined.format(">") + " AS right"))
 
 
 def _grow(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
