@@ -119,12 +119,17 @@ def shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return value[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
+def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function from starts and ends to the 64-bit hashes of these ranges of 64-bit ``values``."""
+    total = np.zeros(len(values) + 1, _U)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=total[1:])
+    back = _power_table(_INVERSE, len(values) + 1)
+    return lambda starts, ends: (total[ends] - total[starts]) * back[starts]
+
+
 def byte_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Function from starts and ends to the 64-bit hashes of these byte ranges of ``data``."""
-    total = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE[data] * _power_table(_BASE, len(data)), out=total[1:])
-    back = _power_table(_INVERSE, len(data) + 1)
-    return lambda starts, ends: (total[ends] - total[starts]) * back[starts]
+    return range_hasher(_BYTE[data])
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
