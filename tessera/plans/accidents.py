@@ -157,6 +157,13 @@ def casualty_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                          ["accident_index", "casualty_reference"])
 
 
+def severity_by_casualty_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casualties of each type by severity, to see which road users are hurt worst."""
+    count = lambda severity: F.count_if(F.col("casualty_severity") == severity)
+    return (casualty_ingest(spark, data_dir).where("casualty_type <> -1").groupBy("casualty_type")
+            .agg(count(1).alias("fatal"), count(2).alias("serious"), count(3).alias("slight"), F.count(F.lit(1)).alias("total")))
+
+
 def vehicle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose accident exists, sentinels as NULL; orphans go to a quarantine table."""
     return _child_ingest(spark, data_dir, "vehicles", VEHICLE_SENTINEL_COLUMNS,
@@ -347,6 +354,12 @@ SELECT DISTINCT accident_index, vehicle_reference, casualty_reference, casualty_
 FROM casualties WHERE accident_index IN (SELECT accident_index FROM accidents)
 """
 
+SEVERITY_BY_CASUALTY_TYPE_SQL = f"""
+SELECT casualty_type, count_if(casualty_severity = 1)::BIGINT AS fatal, count_if(casualty_severity = 2)::BIGINT AS serious,
+  count_if(casualty_severity = 3)::BIGINT AS slight, count(*) AS total
+FROM ({CASUALTY_INGEST_SQL}) WHERE casualty_type <> -1 GROUP BY casualty_type
+"""
+
 VEHICLE_INGEST_SQL = """
 SELECT DISTINCT accident_index, vehicle_reference, nullif(vehicle_type, -1) AS vehicle_type,
   nullif(sex_of_driver, -1) AS sex_of_driver, nullif(age_of_driver, -1) AS age_of_driver,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import normal_quantile
-from tessera.operators import quality, stats, summaries
+from tessera.operators import quality, regression, stats, summaries
 from tessera.operators.ranking import ordered_running
 from tessera.sources import storage
 from tessera.sources.tables import read_table
@@ -293,6 +293,34 @@ def ols_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well weather, regions, and both explain log daily cases, over the same panel rows.
+
+    Region effects are absorbed, so a region more costs no column more.
+    """
+    measures = [*SCREEN_VARIABLES, "population"]
+    rows = panel_frame(spark, data_dir).withColumn("response", log_or_zero(F.col("confirmed_addition"))).dropna(subset=["response", *SCREEN_VARIABLES])
+    rows = storage.write_and_reload(rows.select("region_code", "obs_date", "response", *[F.col(c).cast("double") for c in measures]), "regression-rows")
+    out = []
+    for model, predictors, group in (("weather", measures, None), ("regions", [], "region_code"), ("full", measures, "region_code")):
+        fitted, terms = regression.residuals(rows, "response", predictors, group, "residual")
+        out.append((model, *regression.fit_summary(fitted, "response", "residual", terms, "region_code", "obs_date").values()))
+    scores = ["r2", "adj_r2", "log_likelihood", "aic", "bic", "skew", "kurtosis", "jarque_bera", "durbin_watson"]
+    return spark.createDataFrame(out, "model string, n bigint, terms int, " + ", ".join(f"{c} double" for c in scores))
+
+
+def case_total_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a region's running total is not the previous day's total plus the day's addition."""
+    current = upsert_reports(read_table(spark, data_dir, "case_reports"))
+    figure = F.explode(F.array(*[F.struct(F.lit(a.removesuffix("_addition")).alias("figure"), F.col(a).alias("addition"), F.col(c).alias("reported"))
+                                 for a, c in zip(ADDITIONS, CUMULATIVES)]))
+    each = current.select("report_date", "region_code", figure.alias("f")).select("report_date", "region_code", "f.*")
+    days = Window.partitionBy("region_code", "figure").orderBy("report_date")
+    total = F.when(F.lag("report_date").over(days) == F.date_sub("report_date", 1), F.lag("reported").over(days))
+    each = each.withColumn("expected", total + F.col("addition"))
+    return each.select("report_date", "region_code", "figure", "expected", "reported", (F.col("reported") - F.col("expected")).alias("gap")).where("gap <> 0")
+
+
 def reject_outliers(spark: SparkSession, data_dir: str, m: float = 2.0) -> DataFrame:
     """Panel rows whose confirmed cases lie within m population SDs of the mean."""
     p = panel_frame(spark, data_dir).select("obs_date", "region_code", "confirmed_addition")
@@ -317,6 +345,16 @@ FROM (
 WHERE rn = 1
 """
 
+CASE_TOTAL_GAPS_SQL = f"""
+WITH cur AS ({CASE_REPORTS_UPSERT_SQL}),
+f AS (SELECT report_date, region_code, 'confirmed' AS figure, confirmed_addition AS a, confirmed_cumulative AS c FROM cur
+      UNION ALL SELECT report_date, region_code, 'hospitalized', hospitalized_addition, hospitalized_cumulative FROM cur
+      UNION ALL SELECT report_date, region_code, 'deceased', deceased_addition, deceased_cumulative FROM cur)
+SELECT x.report_date, x.region_code, x.figure, y.c + x.a AS expected, x.c AS reported, x.c - y.c - x.a AS gap
+FROM f x JOIN f y ON x.region_code = y.region_code AND x.figure = y.figure AND y.report_date = x.report_date - 1
+WHERE x.c - y.c - x.a <> 0
+"""
+
 _NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 PANEL_BUILD_SQL = f"""
 WITH w AS (

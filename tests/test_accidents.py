@@ -11,6 +11,7 @@ ORACLE = {
     "casualty_parent_lookup": A.CASUALTY_PARENT_LOOKUP_SQL,
     "district_extract": A.DISTRICT_EXTRACT_SQL,
     "accident_frequency_table": A.ACCIDENT_FREQUENCY_TABLE_SQL,
+    "severity_by_casualty_type": A.SEVERITY_BY_CASUALTY_TYPE_SQL,
     "severity_by_year": A.SEVERITY_BY_YEAR_SQL,
     "accident_hour_histogram": A.ACCIDENT_HOUR_HISTOGRAM_SQL,
     "orphan_keys": A.ORPHAN_KEYS_SQL,

@@ -20,6 +20,7 @@ ORACLE = {
     "choropleth_classes": P.CHOROPLETH_CLASSES_SQL,
     "describe_columns": P.DESCRIBE_COLUMNS_SQL,
     "group_stats": P.GROUP_STATS_SQL,
+    "case_total_gaps": P.CASE_TOTAL_GAPS_SQL,
     "reject_outliers": P.REJECT_OUTLIERS_SQL,
 }
 
@@ -29,7 +30,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_matches(getattr(P, name)(spark, sf001), sf001, ORACLE[name])
 
 
-@pytest.mark.parametrize("name", ["case_reports_upsert", "panel_build", "iso_week_rollup", "describe_columns"])
+@pytest.mark.parametrize("name", ["case_reports_upsert", "case_total_gaps", "panel_build", "iso_week_rollup", "describe_columns"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_matches(getattr(P, name)(spark, odd), odd, ORACLE[name])
@@ -92,3 +93,23 @@ def test_qq_points_are_sorted_and_complete(spark, sf001):
 def test_case_concentration_matches_sql(spark, data_root, which):
     d = f"{data_root}/{which}"
     assert_matches(P.case_concentration(spark, d), d, P.CASE_CONCENTRATION_SQL)
+
+
+def test_regression_summary_matches_indicator_columns(spark, sf001):
+    frame = _panel_np(spark, sf001).dropna(subset=P.SCREEN_VARIABLES).sort_values(["region_code", "obs_date"])
+    cases = frame["confirmed_addition"].astype(float)
+    y = np.log(cases.where(cases != 0, 1)).to_numpy()
+    weather = frame[[*P.SCREEN_VARIABLES, "population"]].astype(float)
+    weather = ((weather - weather.mean()) / weather.std()).to_numpy()
+    regions = (frame["region_code"].to_numpy()[:, None] == np.unique(frame["region_code"])).astype(float)
+    one = np.ones((len(y), 1))
+    for model, x in (("weather", np.hstack([one, weather])), ("regions", regions), ("full", np.hstack([regions, weather]))):
+        got = {r.model: r for r in P.regression_summary(spark, sf001).collect()}[model]
+        weights, _, rank, _ = np.linalg.lstsq(x, y, rcond=1e-9)
+        e, n = y - x @ weights, len(y)
+        s, m = (e ** 2).sum(), lambda k: (e ** k).mean()
+        r2, ll = 1 - s / ((y - y.mean()) ** 2).sum(), -n / 2 * (np.log(2 * np.pi * s / n) + 1)
+        skew, kurtosis = m(3) / m(2) ** 1.5, m(4) / m(2) ** 2
+        want = (n, rank, r2, 1 - (1 - r2) * (n - 1) / (n - rank), ll, 2 * rank - 2 * ll, rank * np.log(n) - 2 * ll, skew, kurtosis,
+                n / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4), (np.diff(e) ** 2).sum() / s)
+        assert np.allclose(got[1:], want, rtol=1e-6)
