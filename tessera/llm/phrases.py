@@ -93,7 +93,7 @@ def summarise(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.n
 
 def _first_pass(partitions: int, capacity: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, target=8 << 20):
+        for batch in text_slices(batches, target=3 << 20):
             value = np.concatenate([v for _, _, v in _Words(batch).phrases(longest)])
             part = ((value >> _U(32)) % _U(partitions)).astype(np.int32)
             value = np.sort((part.astype(_U) << _U(32)) | (value & _U(0xFFFFFFFF)))
@@ -155,7 +155,7 @@ def _join_words(words: _Words, at: np.ndarray, size: int) -> pa.Array:
 def _second_pass(bitmap, partitions: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
-        for batch in text_slices(batches, target=8 << 20):
+        for batch in text_slices(batches, target=3 << 20):
             words = _Words(batch)
             single = np.arange(len(words.starts)), mix(words.seed ^ words.hashes)
             for size, at, value in [(1, *single), *words.phrases(longest)]:
