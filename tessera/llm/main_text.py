@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -29,15 +30,28 @@ ENOUGH_PAGES = 20
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style noscript template textarea title svg iframe object select".split())
 _FURNITURE = frozenset("nav aside footer form button dialog menu head".split()) | _RAW
-_BLOCKS = frozenset("""address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
-    header html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | _FURNITURE
+_BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 head header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _CONTAINERS = frozenset("div section ul ol table header figure dl".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup|promo\w*"
-    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
-_LABEL_VALUES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+# Class names, ids and roles of page furniture.  A name counts when it consists of these words and of neutral words only:
+# "cookie-notice" and "share_buttons" do, "share-price-falls" and "social-history" do not.
+_FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    commentlist complementary contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice popup promo
+    promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets""".split())
+_NEUTRAL_WORDS = frozenset("""area articles bar block body bottom box button buttons container content footer form global group
+    header icons inner item items left links list main outer page panel posts primary right row secondary section signup site slot
+    stories sub top unit wrap wrapper""".split())
+_ARTICLE_WORDS = frozenset("ad ads advert advertisement comment comments promo related sponsored".split())
+_LABELLED = _CONTAINERS | frozenset("article form li p span table td".split())
+
+# Inside a tag only a quote after "=" hides a ">".  Every alternative keeps what it took, and a tag may end with the page, so
+# that no page makes the search start over.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"""
+                  r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""", re.S)
+_LABEL_VALUES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
 
@@ -51,10 +65,23 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """Element tree of a page; unclosed and stray tags are repaired as browsers do in simple cases."""
+    """Element tree of a page; unclosed and stray tags are repaired as browsers do in simple cases.
+
+    The content of scripts, drawings and the like is left out up to their end tag.  Where that is
+    missing or the tag closes itself, only the tag goes.
+    """
     root = Node("root")
-    stack = [root]
+    stack, blocks = [root], []
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()
     at = 0
+
+    def close_from(k: int) -> None:
+        opened.subtract(node.tag for node in stack[k:])
+        del stack[k:]
+        while blocks and blocks[-1] >= k:
+            blocks.pop()
+
     while at < len(page):
         found = _TAG.search(page, at)
         if not found:
@@ -66,35 +93,45 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if found[1]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                close_from(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
             continue
-        if tag in _BLOCKS:
-            closed = _CLOSES.get(tag, {"p"})
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag in closed:
-                    del stack[k:]
-                    break
-                if stack[k].tag in _BLOCKS:
-                    break
-        values = " ".join(a or b or c for a, b, c in _LABEL_VALUES.findall(found[3] or ""))
-        node = Node(tag, values)
+        if tag in _BLOCKS and blocks and stack[blocks[-1]].tag in _CLOSES.get(tag, {"p"}):
+            close_from(blocks[-1])
+        attributes = found[3] or ""
+        node = Node(tag, " ".join(a or b or c for a, b, c in _LABEL_VALUES.findall(attributes)))
         stack[-1].parts.append(node)
+        if tag in _VOID or attributes.endswith("/"):
+            continue
         if tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag not in _VOID and not (found[3] or "").endswith("/"):
-            stack.append(node)
+            end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            else:
+                endless.add(tag)
+            continue
+        if tag in _BLOCKS:
+            blocks.append(len(stack))
+        stack.append(node)
+        opened[tag] += 1
     if at < len(page):
         stack[-1].parts.append(html.unescape(page[at:]))
     return root
 
 
+def _has_label(labels: str, wanted: frozenset[str]) -> bool:
+    """Whether one of the names consists of words of page furniture, at least one of them ``wanted``."""
+    for name in labels.split():
+        words = {w.lower() for w in _WORDS.findall(name)}
+        if words & wanted and words <= _FURNITURE_WORDS | _NEUTRAL_WORDS:
+            return True
+    return False
+
+
 def _is_furniture(node: Node, inside: bool) -> bool:
-    return node.tag in _FURNITURE or (node.tag == "header" and not inside) or bool(
-        node.labels and node.tag not in ("html", "body", "article", "main") and _LABELS.search(node.labels))
+    if node.tag in _FURNITURE or (node.tag == "header" and not inside):
+        return True
+    return node.tag in _LABELLED and _has_label(node.labels, _ARTICLE_WORDS if node.tag == "article" else _FURNITURE_WORDS)
 
 
 def _article(root: Node) -> list[Node]:
@@ -102,9 +139,11 @@ def _article(root: Node) -> list[Node]:
     found, todo = [], [root]
     while todo:
         node = todo.pop()
+        if _is_furniture(node, False):
+            continue
         if node.tag in ("article", "main"):
             found.append(node)
-        elif not _is_furniture(node, False):
+        else:
             todo.extend(p for p in reversed(node.parts) if isinstance(p, Node))
     return found
 

@@ -1,3 +1,8 @@
+import random
+import time
+
+import pytest
+
 from tessera.llm.main_text import extract_main_text, page_text
 
 
@@ -15,6 +20,42 @@ def test_odd_pages():
     assert page_text("<p>a<p>b</div>c<li>d<li>e") == "a\nbc\nd\ne"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>A <svg class='i'/> B</p><p>C</p>", "A B\nC"),
+    ("<p>A <svg class='i'> B</p><p>C</p>", "A B\nC"),
+    ("<p>A <svg><title>icon</title></svg> B</p><select><option>x</select><p>C", "A B\nC"),
+    ("<article><h2 id='share-price-falls'>Shares fall</h2><p>A</p></article>", "Shares fall\nA"),
+    ("<article><h2 id='social-history'>History</h2><p class='navy-text'>B</p></article>", "History\nB"),
+    ("<article><section id='related-work'>Related work</section><div data-id='ad'>C</div></article>", "Related work\nC"),
+    ("<article><p>A</p><article class='comment'>Nice!</article><article class='related'>Teaser</article></article>", "A"),
+    ("<article class='related'>Teaser</article><article class='post'>A</article>", "A"),
+    ("<p>A</p><div class='cookie-notice'>x</div><ul class='share_buttons'><li>x</ul><div id='siteFooter'>x</div>", "A"),
+    ("<p title='a > b'>A</p><p title=it's>B</p>", "A\nB"),
+])
+def test_only_furniture_is_left_out(page, text):
+    assert page_text(page) == text
+
+
+def test_random_articles_return_every_block():
+    rng = random.Random(5)
+    names = ["share-price", "lead", "navy", "social-study", "noticeable", "adder", "menus-of-rome"]
+    noise = ["<svg/>", "<aside>x</aside>", "<div class='ad'>x</div>", "<script>var a = '<p>x</p>'</script>", "<form>x</form>",
+             "<div class='comments'><p>x</p></div>", "<!-- <p>x</p> -->"]
+    for _ in range(300):
+        blocks = [f"Block {k} of {rng.random()}" for k in range(rng.randrange(1, 12))]
+        body = "".join(rng.choice(["<p class='{0}'>{1}</p>", "<h2 id='{0}'>{1}</h2>", "<div id={0}>{1}</div>", "<p class={0}>{1}"])
+                       .format(rng.choice(names), b.replace(" of ", rng.choice([" of ", "\n <b>of</b>\t", " <i>of</i> "])))
+                       + rng.choice([*noise, "", ""]) for b in blocks)
+        assert page_text(f"<nav>x</nav><article>{body}</article><footer>x</footer>") == "\n".join(blocks)
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', "<a='", "<p>", "<b>", "<svg>", "</b>", "<!--", "<b><p></i>"])
+def test_many_unclosed_tags_take_little_time(piece):
+    start = time.process_time()
+    page_text("<p>Text</p>" + piece * 40_000 + '"')
+    assert time.process_time() - start < 5
+
+
 def test_site_template_goes_by_repetition_and_copies_do_not_count(spark):
     box = "<div><p>Follow our site for more.</p></div>"
     rows = [(k, f"https://a.example/{k}", f"<body>{box}<div><p>Story number {k}.</p></div></body>", "x") for k in range(8)]
