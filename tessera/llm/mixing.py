@@ -4,8 +4,8 @@ Each source's target follows from its weight, but never exceeds ``MOST`` times i
 closest to 1 in relative entropy (each document weighing its words) that meet the targets are
 exp(theta) with one dual variable per source.  The dual separates by source, so a Newton step needs
 only the sources' totals, which one distributed aggregation gathers before.  Rates are then rounded
-to whole copies: systematic rounding over the documents in order of size, and a correction with
-short documents, which leaves each source within about one short document of its target.
+to whole copies: systematic rounding over the documents in order of size, and a correction from the
+shortest documents on, whose last step is made if it brings the source closer to its target.
 """
 
 from __future__ import annotations
@@ -83,16 +83,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     movable = (F.col("size") > 0) & F.when(F.col("gap") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
     fixed = ordered_running(first.drop("place").join(gaps, "source_no"), order, ["source_no"], position=None,
                             sums={"upto": F.when(movable, F.col("size")).otherwise(0)})
-    step = F.when(movable & (F.col("upto") <= F.abs("gap")), F.signum("gap")).otherwise(0)
+    closer = F.col("upto") - F.col("size") / 2 < F.abs("gap")
+    step = F.when(movable & closer, F.signum("gap")).otherwise(0)
     copies = (F.col("copies") + step).cast("long")
     return fixed.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST) -> DataFrame:
-    """The mixed corpus itself: each document once per copy, numbered in ``copy``."""
-    copies = mix_sources(docs, weights, most).where("copies > 0").select("doc_id", "copies")
-    return docs.drop("copy").join(copies, "doc_id").select(
-        *[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The mixed corpus itself: each document once per copy, numbered in ``copy``.
+
+    A column ``copy`` of ``docs`` is replaced; all others stay, whatever their names.
+    """
+    taken = (mix_sources(docs, weights, most).where("copies > 0")
+             .select(F.col("doc_id").alias("__taken_id"), F.col("copies").cast("int").alias("__copies")))
+    kept = [c for c in docs.columns if c.lower() != "copy"]
+    return (docs.select(*[F.col(f"`{c}`") for c in kept]).join(taken, F.col("doc_id") == F.col("__taken_id"))
+            .select(*[F.col(f"`{c}`") for c in kept], F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy")))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,3 +49,15 @@ def test_targets_caps_and_repeatable_copies(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_sources_of_one_large_document_end_at_the_nearest_amount(spark):
+    rows = [(k, "w " * n, s, 7) for k, (s, n) in enumerate([("a", 100), ("b", 1000), ("c", 170)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    got = {r.doc_id: r for r in mix_sources(docs).collect()}
+    assert [round(got[k].target) for k in range(3)] == [300, 647, 323]
+    assert [got[k].taken for k in range(3)] == [300, 1000, 340]
+    mixed = take_mix(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "copies", "copy"]
+    assert sorted((r.doc_id, r.copies, r.copy) for r in mixed.collect()) == [
+        (0, 7, 1), (0, 7, 2), (0, 7, 3), (1, 7, 1), (2, 7, 1), (2, 7, 2)]
