@@ -118,10 +118,11 @@ def asymmetry(mp: DataFrame, box: DataFrame) -> DataFrame:
                       .alias("asymmetry"))
 
 
-def irregularity(border: DataFrame, box: DataFrame, n_segments: int = 50, z_cut: float = 1.9) -> DataFrame:
-    """Border irregularity: 100 × population SD over border slices of the share of |z| > ``z_cut``
-    centre distances.  Border pixels are ordered by (col, row) and cut into slices of
-    count div (n_segments div 2); a final slice shorter than |size − 50| is dropped."""
+def _border_slices(border: DataFrame, box: DataFrame, n_segments: int) -> DataFrame:
+    """Border pixels in slices from left to right (``__slice`` from 0), with their distance ``__d`` to the centre.
+
+    Pixels are ordered by (col, row) and cut into slices of count div (n_segments div 2); a final
+    slice shorter than |size − 50| is dropped."""
     half = n_segments // 2
     pos = ordered_running(border.select(ID, "row", "col"), [F.col("col"), F.col("row")], [ID], position="__p")
     counts = border.groupBy(ID).agg(F.count(F.lit(1)).alias("__n"))
@@ -132,7 +133,32 @@ def irregularity(border: DataFrame, box: DataFrame, n_segments: int = 50, z_cut:
          .withColumn("__last", F.floor((F.col("__n") - 1) / F.col("__size"))))
     last_len = F.col("__n") - F.col("__last") * F.col("__size")
     p = p.where(~((F.col("__slice") == F.col("__last")) & (last_len < F.abs(F.col("__size") - 50))))
-    p = p.withColumn("__d", F.hypot(F.col("row") - F.col("centre_row"), F.col("col") - F.col("centre_col")))
+    return p.withColumn("__d", F.hypot(F.col("row") - F.col("centre_row"), F.col("col") - F.col("centre_col")))
+
+
+def border_segments(border: DataFrame, box: DataFrame, n_segments: int = 50, gap: int = 25, z_cut: float = 1.9) -> DataFrame:
+    """Lower and upper piece of each border slice: ``slice`` from 1, ``part``, ``pixels``, ``share``.
+
+    A slice, read from its lowest pixel up, is split where it first jumps by more than ``gap`` rows,
+    or else in the middle.  ``share`` is the part of a piece's pixels whose distance to the centre is
+    more than ``z_cut`` standard deviations from the piece's mean."""
+    whole = Window.partitionBy(ID, "__slice")
+    upward = whole.orderBy(F.desc("row"), "col")
+    p = _border_slices(border, box, n_segments).withColumns({
+        "__k": F.row_number().over(upward), "__jump": F.lag("row").over(upward) - F.col("row") > gap})
+    split = F.coalesce(F.min(F.when(F.col("__jump"), F.col("__k"))).over(whole), F.floor(F.count(F.lit(1)).over(whole) / 2) + 1)
+    p = p.withColumn("part", F.when(F.col("__k") < split, "lower").otherwise("upper"))
+    piece = Window.partitionBy(ID, "__slice", "part")
+    p = p.withColumns({"__mean": F.avg("__d").over(piece), "__sd": F.stddev_pop("__d").over(piece)})
+    far = (F.col("__sd") > 0) & (F.abs(F.col("__d") - F.col("__mean")) > z_cut * F.col("__sd"))
+    return p.groupBy(ID, "__slice", "part").agg(F.count(F.lit(1)).cast("int").alias("pixels"), F.avg(far.cast("int")).alias("share")).select(
+        ID, (F.col("__slice") + 1).cast("int").alias("slice"), "part", "pixels", "share")
+
+
+def irregularity(border: DataFrame, box: DataFrame, n_segments: int = 50, z_cut: float = 1.9) -> DataFrame:
+    """Border irregularity: 100 × population SD over border slices of the share of |z| > ``z_cut``
+    centre distances."""
+    p = _border_slices(border, box, n_segments)
     stats = p.groupBy(ID, "__slice").agg(F.avg("__d").alias("__mean"), F.stddev_pop("__d").alias("__sd"))
     z = F.when(F.col("__sd") > 0, (F.col("__d") - F.col("__mean")) / F.col("__sd")).otherwise(F.lit(0.0))
     shares = (p.join(stats, [ID, "__slice"]).groupBy(ID, "__slice")

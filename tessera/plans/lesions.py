@@ -134,6 +134,12 @@ def border_irregularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.irregularity(s.border(), s.box)
 
 
+def border_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower and upper border pieces of each lesion from left to right, and how uneven each is."""
+    s = Shapes(images(spark, data_dir))
+    return im.border_segments(s.border(), s.box)
+
+
 def mask_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widest row and tallest column of each mask."""
     return im.extents(im.mask_pixels(images(spark, data_dir)))

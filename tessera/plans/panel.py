@@ -321,6 +321,47 @@ def case_total_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return each.select("report_date", "region_code", "figure", "expected", "reported", (F.col("reported") - F.col("expected")).alias("gap")).where("gap <> 0")
 
 
+def seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per 100,000 people in the seven days up to each day of a region, and the change from a week earlier.
+
+    Windows run over calendar days, so a day without a report doesn't widen them.
+    """
+    cases = upsert_reports(read_table(spark, data_dir, "case_reports")).select(
+        "report_date", F.col("region_code").alias("case_region_code"), "confirmed_addition")
+    regions = read_table(spark, data_dir, "provinces").select("case_region_code", "region_code", "region_name", "population")
+    days = Window.partitionBy("region_code").orderBy(F.unix_date("report_date"))
+    week = days.rangeBetween(-6, 0)
+    recent = cases.join(regions, "case_region_code").withColumns({
+        "cases_7d": F.coalesce(F.sum("confirmed_addition").over(week), F.lit(0)),
+        "days": F.count("confirmed_addition").over(week).cast("int")})
+    rated = recent.withColumn("incidence", F.try_divide(F.col("cases_7d").cast("double"), F.col("population")) * 100000)
+    change = F.col("incidence") - F.first("incidence").over(days.rangeBetween(-7, -7))
+    return rated.select("report_date", "region_code", "region_name", "cases_7d", "days", "incidence", change.alias("change"))
+
+
+def regional_factors(panel: DataFrame, regions: DataFrame, attributes: DataFrame, alpha: float = 0.01) -> DataFrame:
+    """Correlation of the regions' cases per head with their wealth and urbanity, one row per factor.
+
+    ``regions`` holds ``region_code`` and ``population``; ``attributes`` one row per region and
+    attribute (``region_code``, ``attribute``, ``value``).  The table of regions with their cases
+    per head and attributes is written first.  Null and NaN are missing.  ``passes`` compares the
+    p-value with ``alpha`` shared among the factors.
+    """
+    cases = panel.groupBy("region_code").agg(F.sum("confirmed_addition").alias("cases"))
+    value = F.when(~F.isnan("value"), F.col("value"))
+    wide = attributes.groupBy("region_code").agg(*[
+        F.max(F.when(F.col("attribute") == a, value)).alias(a) for a in ("gdp_per_capita", "rural_pct", "very_urban_pct")])
+    table = storage.write_and_reload(
+        cases.join(regions.select("region_code", "population"), "region_code").join(wide, "region_code", "left").select(
+            "region_code", F.try_divide(F.col("cases").cast("double"), F.col("population")).alias("cases_per_capita"),
+            "gdp_per_capita", (100 - F.col("rural_pct")).alias("non_rural_pct"), "very_urban_pct"), "region-factors")
+    factors = ["gdp_per_capita", "non_rural_pct", "very_urban_pct"]
+    screened = stats.correlation_screen(table, "cases_per_capita", factors, alpha).drop("passes")
+    every = panel.sparkSession.createDataFrame([(f,) for f in factors], "variable string")
+    return every.join(screened, "variable", "left").select(
+        "variable", F.coalesce("n", F.lit(0)).alias("n"), "r", "p_value", (F.col("p_value") < alpha / len(factors)).alias("passes"))
+
+
 def reject_outliers(spark: SparkSession, data_dir: str, m: float = 2.0) -> DataFrame:
     """Panel rows whose confirmed cases lie within m population SDs of the mean."""
     p = panel_frame(spark, data_dir).select("obs_date", "region_code", "confirmed_addition")
@@ -355,6 +396,17 @@ FROM f x JOIN f y ON x.region_code = y.region_code AND x.figure = y.figure AND y
 WHERE x.c - y.c - x.a <> 0
 """
 
+SEVEN_DAY_INCIDENCE_SQL = f"""
+WITH d AS (SELECT c.report_date, p.region_code, p.region_name, p.population, c.confirmed_addition AS a
+  FROM ({CASE_REPORTS_UPSERT_SQL}) c JOIN provinces p ON c.region_code = p.case_region_code),
+w AS (SELECT x.report_date, x.region_code, x.region_name, CAST(coalesce(sum(y.a), 0) AS BIGINT) AS cases_7d,
+    CAST(count(y.a) AS INTEGER) AS days, coalesce(sum(y.a), 0) / nullif(x.population, 0) * 100000 AS incidence
+  FROM d x JOIN d y ON x.region_code = y.region_code AND y.report_date BETWEEN x.report_date - 6 AND x.report_date
+  GROUP BY x.report_date, x.region_code, x.region_name, x.population)
+SELECT w.*, w.incidence - b.incidence AS change
+FROM w LEFT JOIN w b ON b.region_code = w.region_code AND b.report_date = w.report_date - 7
+"""
+
 _NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 PANEL_BUILD_SQL = f"""
 WITH w AS (

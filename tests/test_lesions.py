@@ -134,3 +134,45 @@ def test_lesion_sample_is_exact_and_repeatable(spark, sf001):
     assert (a["class"] == "melanoma").sum() == n_mel
     assert (a["class"] == "healthy").sum() == min(100 - n_mel, (labels["class"] == "healthy").sum())
     assert set(a["class"]) <= {"melanoma", "healthy"}
+
+
+def _plain_border_segments(mask):
+    h, w = mask.shape
+    inside = lambda r, c: not (0 <= r < h and 0 <= c < w) or mask[r, c] == 1
+    pixels = [(r, c) for r in range(h) for c in range(w) if mask[r, c] == 1]
+    border = [(c, r) for r, c in pixels if not all(inside(r + a, c + b) for a, b in ((0, 1), (0, -1), (1, 0), (-1, 0)))]
+    centre = [(min(v) + max(v)) // 2 for v in zip(*pixels)]
+    border.sort()
+    size = len(border) // 25
+    if not size:
+        return {}
+    slices = [border[k:k + size] for k in range(0, len(border), size)]
+    if len(slices[-1]) < abs(size - 50):
+        slices.pop()
+    out = {}
+    for k, points in enumerate(slices):
+        points = sorted(points, key=lambda p: (-p[1], p[0]))
+        cut = next((j for j in range(1, len(points)) if points[j - 1][1] - points[j][1] > 25), len(points) // 2)
+        for part, piece in (("lower", points[:cut]), ("upper", points[cut:])):
+            if piece:
+                d = np.array([math.hypot(r - centre[0], c - centre[1]) for c, r in piece])
+                out[k + 1, part] = len(piece), float(np.mean(np.abs(d - d.mean()) > 1.9 * d.std())) if np.ptp(d) > 0 else 0.0
+    return out
+
+
+def test_border_segments_match_plain_version(spark):
+    rows, cols = np.mgrid[0:140, 0:160]
+    wobble = 50 + 9 * np.sin(7 * np.arctan2(rows - 70, cols - 80))
+    large = (np.hypot(rows - 70, cols - 80) < wobble).astype(int)
+    bar = np.zeros((40, 90), dtype=int)
+    bar[5:35, 3:88] = 1
+    dot = np.zeros((12, 12), dtype=int)
+    dot[4:7, 4:7] = 1
+    masks = [large, bar, dot]
+    imgs = _image_frame(spark, masks)
+    shapes = L.Shapes(imgs)
+    got = {}
+    for r in im.border_segments(shapes.border(), shapes.box).collect():
+        got[r.image_id, r.slice, r.part] = (r.pixels, pytest.approx(r.share))
+    assert got == {(f"T{k}", *key): v for k, m in enumerate(masks) for key, v in _plain_border_segments(m).items()}
+    assert len({key[0] for key in got}) == 2 and any(v[1] != 0.0 for v in got.values())

@@ -22,6 +22,7 @@ ORACLE = {
     "group_stats": P.GROUP_STATS_SQL,
     "case_total_gaps": P.CASE_TOTAL_GAPS_SQL,
     "reject_outliers": P.REJECT_OUTLIERS_SQL,
+    "seven_day_incidence": P.SEVEN_DAY_INCIDENCE_SQL,
 }
 
 
@@ -30,7 +31,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_matches(getattr(P, name)(spark, sf001), sf001, ORACLE[name])
 
 
-@pytest.mark.parametrize("name", ["case_reports_upsert", "case_total_gaps", "panel_build", "iso_week_rollup", "describe_columns"])
+@pytest.mark.parametrize("name", ["case_reports_upsert", "case_total_gaps", "panel_build", "iso_week_rollup", "describe_columns",
+                                  "seven_day_incidence"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_matches(getattr(P, name)(spark, odd), odd, ORACLE[name])
@@ -113,3 +115,26 @@ def test_regression_summary_matches_indicator_columns(spark, sf001):
         want = (n, rank, r2, 1 - (1 - r2) * (n - 1) / (n - rank), ll, 2 * rank - 2 * ll, rank * np.log(n) - 2 * ll, skew, kurtosis,
                 n / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4), (np.diff(e) ** 2).sum() / s)
         assert np.allclose(got[1:], want, rtol=1e-6)
+
+
+def test_regional_factors(spark):
+    wealth, rural = [1.0, 2.0, 4.0, 8.0, float("nan")], [50.0, 20.0, None, 10.0, 5.0]
+    codes = [f"R{k}" for k in range(5)]
+    cases = [10, 30, 20, 50, 70]
+    panel = spark.createDataFrame([(c, n - 3) for c, n in zip(codes, cases)] + [(c, 3) for c in codes], "region_code string, confirmed_addition long")
+    regions = spark.createDataFrame([(c, 100 * (k + 1)) for k, c in enumerate([*codes, "unused"])], "region_code string, population long")
+    attributes = spark.createDataFrame(
+        [(c, "gdp_per_capita", x) for c, x in zip(codes, wealth)] + [(c, "rural_pct", x) for c, x in zip(codes, rural)]
+        + [(c, "very_urban_pct", 7.0) for c in codes], "region_code string, attribute string, value double")
+    got = {r.variable: r for r in P.regional_factors(panel, regions, attributes).collect()}
+    rate = [n / (100 * (k + 1)) for k, n in enumerate(cases)]
+    r = np.corrcoef(rate[:4], wealth[:4])[0, 1]
+    assert got["gdp_per_capita"].n == 4 and got["gdp_per_capita"].r == pytest.approx(r)
+    assert got["gdp_per_capita"].p_value == pytest.approx(1 - abs(r))  # with two degrees of freedom
+    assert got["gdp_per_capita"].passes is False
+    keep = [0, 1, 3, 4]
+    assert got["non_rural_pct"].r == pytest.approx(np.corrcoef([rate[k] for k in keep], [100 - rural[k] for k in keep])[0, 1])
+    assert tuple(got["very_urban_pct"])[1:] == (5, None, None, None)
+    none = P.regional_factors(panel, regions, attributes.where("false")).collect()
+    assert sorted((r.variable, r.n, r.r, r.passes) for r in none) == [
+        (v, 0, None, None) for v in ("gdp_per_capita", "non_rural_pct", "very_urban_pct")]
