@@ -84,42 +84,53 @@ def _smoothed(counts: Column, wider: Column) -> Column:
 def identify_languages(docs: DataFrame, evidence: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
     """``doc_id``, ``language`` and ``probability`` of each row of ``docs``.
 
-    ``evidence`` has at most one row per ``doc_id`` with ``declared`` (language code) and ``host``;
-    both may be null.  A text without words is judged by its evidence and the prior alone.  Ties go
-    to the first language by name.  Without known languages the result is ``und`` with probability 0.
+    ``evidence`` has any number of rows per ``doc_id`` with ``declared`` (language code) and ``host``;
+    both may be null.  Every different host and declared language of a document counts once.  A text
+    without words is judged by its evidence and the prior alone, and adds nothing to the priors.  Ties
+    go to the first language by name.  Without known languages the result is ``und`` with probability 0.
     """
     if not langs:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("und").alias("language"), F.lit(0.0).alias("probability"))
-    host, each = F.coalesce("host", F.lit("")), range(len(langs))
-    rows = text_likelihoods(docs, langs, model).join(evidence, "doc_id", "left").select(
-        "doc_id", "likelihoods", "declared", host.alias("host"), F.substring_index(host, ".", -2).alias("site"))
-    rows = write_and_reload(rows, "language_evidence")
-
-    first = F.array_position("likelihoods", F.array_max("likelihoods"))
-    by_host = rows.groupBy("site", "host").agg(F.array(*[F.count_if(first == k + 1) for k in each]).alias("in_host"))
+    each = range(len(langs))
+    rows = write_and_reload(text_likelihoods(docs, langs, model), "language_likelihoods")
+    hosts = write_and_reload(evidence.where("host <> ''").select("doc_id", "host").distinct(), "language_hosts")
+
+    # Texts without words are equally likely in all languages.
+    best = F.array_max("likelihoods")
+    first = rows.select("doc_id", F.when(best < 0, F.array_position("likelihoods", best)).alias("first"))
+    votes = [F.count_if(F.col("first") == k + 1) for k in each]
+    by_host = (hosts.join(first, "doc_id").groupBy(F.substring_index("host", ".", -2).alias("site"), "host")
+               .agg(F.array(*votes).alias("in_host")))
     by_site = by_host.groupBy("site").agg(F.array(*[F.sum(F.col("in_host")[k]) for k in each]).alias("in_site"))
-    found = [n or 0 for n in by_site.agg(*[F.sum(F.col("in_site")[k]) for k in each]).first()]
-    overall = F.array(*[F.lit((n + 1) / (sum(found) + len(langs))) for n in found])
+    found = list(first.agg(*votes).first())
+    shares = [(n + 1) / (sum(found) + len(langs)) for n in found]
+    overall = F.array(*[F.lit(x) for x in shares])
     prior = by_host.join(by_site, "site").select("host", _smoothed(F.col("in_host"), _smoothed(F.col("in_site"), overall)).alias("prior"))
 
     table = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGE.items() for x in pair])
     spoken = table[F.substring_index("host", ".", -1)]
-    belief = F.array(*[F.col("likelihoods")[k] + F.log(F.col("prior")[k]) + _agrees(F.col("declared"), F.lit(lang), DECLARED_RIGHT, len(langs) - 1)
-                       + _agrees(spoken, F.lit(lang), SUFFIX_RIGHT, len(langs) - 1) for k, lang in enumerate(langs)])
-    fused = rows.join(prior, "host").select("doc_id", belief.alias("belief")).withColumn("top", F.array_max("belief"))
+    others = len(langs) - 1
+    # The priors of a document's hosts all contain its own vote, so they are averaged, not added up.
+    by_hosts = hosts.join(prior, "host").groupBy("doc_id").agg(F.array(*[
+        F.avg(F.log(F.col("prior")[k] / shares[k])) + F.sum(_agrees(spoken, F.lit(lang), SUFFIX_RIGHT, others)) for k, lang in enumerate(langs)
+    ]).alias("by_hosts"))
+    by_pages = evidence.where("declared IS NOT NULL").select("doc_id", "declared").distinct().groupBy("doc_id").agg(F.array(*[
+        F.sum(_agrees(F.col("declared"), F.lit(lang), DECLARED_RIGHT, others)) for lang in langs]).alias("by_pages"))
+    belief = F.array(*[F.col("likelihoods")[k] + float(np.log(shares[k])) + F.coalesce(F.col("by_hosts")[k], F.lit(0.0))
+                       + F.coalesce(F.col("by_pages")[k], F.lit(0.0)) for k in each])
+    fused = (rows.join(by_hosts, "doc_id", "left").join(by_pages, "doc_id", "left").select("doc_id", belief.alias("belief"))
+             .withColumn("top", F.array_max("belief")))
     weight = F.aggregate("belief", F.lit(0.0), lambda total, b: total + F.exp(b - F.col("top")))
     language = F.element_at(F.array(*[F.lit(x) for x in langs]), F.array_position("belief", F.col("top")).cast("int"))
     return fused.select("doc_id", language.alias("language"), (1 / weight).alias("probability"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Declared language and host of the document whose number ends a page's address."""
+    """Declared language and host of each page, for the document whose number ends its address."""
     number = F.regexp_extract("url", r"^[^?#]*/([0-9]{1,18})(?:\.html?)?/?(?:[?#].*)?$", 1)
     said = F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1))
-    rows = pages.select(number.try_cast("long").alias("doc_id"),
-                        F.nullif(said, F.lit("")).alias("declared"), F.lower(F.regexp_extract("url", r"://([^/?#:]+)", 1)).alias("host"))
-    return (rows.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("host", "declared")).alias("page"))
-            .select("doc_id", "page.declared", "page.host"))
+    return pages.select(number.try_cast("long").alias("doc_id"), F.nullif(said, F.lit("")).alias("declared"),
+                        F.lower(F.regexp_extract("url", r"://([^/?#:]+)", 1)).alias("host")).where("doc_id IS NOT NULL")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

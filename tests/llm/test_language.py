@@ -29,6 +29,18 @@ def test_held_out_accuracy_and_evidence(spark):
     assert got[500].language == "fr" and got[501].language == "de"
 
 
+def test_all_pages_of_a_document_count(spark):
+    schema = "doc_id long, text string, lang string"
+    langs, model = train_words(spark.createDataFrame(list(texts(300, 1)), schema))
+    others = [(1000 + k, text, None) for k, text, _ in texts(90, 2)]
+    docs = spark.createDataFrame([(k, "x1", None) for k in range(4)] + [(9, None, None), (None, "the with", None), *others], schema)
+    said = [(0, None, "a.org"), (0, "fr", "a.org"), (0, "fr", "a.org"), (1, None, "a.org"), (1, "fr", "b.org"), (1, None, "c.org"),
+            (2, "de", None), (3, None, "a.org"), (3, None, "d.de"), (77, "en", "a.org")]
+    evidence = spark.createDataFrame(said, "doc_id long, declared string, host string")
+    got = {r.doc_id: r.language for r in identify_languages(docs, evidence, langs, model).collect()}
+    assert len(got) == 96 and [got[k] for k in range(4)] == ["fr", "fr", "de", "de"] and got[None] == "en"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, declared string, host string")
