@@ -9,13 +9,14 @@ the date line.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geo import chord_for_distance, great_circle_m, grid_cell, neighbour_cells
-from tessera.sources.storage import reliable_checkpoint
+from tessera.functions.geo import chord_for_distance, great_circle_m, grid_cell, neighbour_cells, unit_vector
+from tessera.sources.storage import reliable_checkpoint, write_and_reload
 
 
 def radius_join(
@@ -80,6 +81,55 @@ def connected_components(edges: DataFrame, nodes: DataFrame, key: Sequence[str],
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
+def _surface_offsets(cell: Column, edge: float) -> Column:
+    """Half of the cells up to two steps away (each pair of cells once) that the unit sphere passes through."""
+    steps = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3) if (a, b, c) > (0, 0, 0)]
+    around = F.array(*[F.struct(*[(cell[n] + d).alias(n) for n, d in zip(("cx", "cy", "cz"), step)]) for step in steps])
+    height = lambda c: F.sqrt(sum(((c[n] + 0.5) * edge) ** 2 for n in ("cx", "cy", "cz")))
+    return F.filter(around, lambda c: F.abs(height(c) - 1) <= edge)
+
+
+def _gap(low: Sequence[Column], high: Sequence[Column], other_low: Sequence[Column], other_high: Sequence[Column]) -> Column:
+    """Squared distance between two boxes; a point is a box without extent."""
+    return sum(F.greatest(a - d, c - b, F.lit(0.0)) ** 2 for a, b, c, d in zip(low, high, other_low, other_high))
+
+
+def linked_cells(core: DataFrame, part: Sequence[str], id_col: str, coords: tuple[str, str], eps_m: float, edge: float) -> tuple[DataFrame, DataFrame]:
+    """Cells of the ``core`` points (``__cell``) with their smallest id ``node``, and the pairs of cells with two points within ``eps_m``.
+
+    Each cell first shows the points that lie furthest out in eight directions, which settles nearly all
+    pairs of crowded cells.  For the others, the points near the other cell's box are compared.
+    """
+    la, lo = coords
+    chord = chord_for_distance(eps_m)
+    axes = ("x", "y", "z")
+    place = F.struct(*[v.alias(n) for n, v in zip(axes, unit_vector(F.col(la), F.col(lo)))])
+    core = core.withColumn("__at", place)
+    ways = [F.cos(F.lit(k * math.pi / 4)) * F.col(lo) * F.cos(F.radians(la)) + F.sin(F.lit(k * math.pi / 4)) * F.col(la) for k in range(8)]
+    cells = write_and_reload(core.groupBy(*part, "__cell").agg(
+        F.min(id_col).alias("node"), F.array(*[F.max_by("__at", way) for way in ways]).alias("outer"),
+        *[f(F.col("__at")[n]).alias(f"{e}_{n}") for n in axes for e, f in (("low", F.min), ("high", F.max))]), "core-cells")
+    other = cells.select(*part, *[F.col(c).alias(f"o_{c}") for c in cells.columns if c not in part])
+    box = lambda prefix: ([F.col(f"{prefix}low_{n}") for n in axes], [F.col(f"{prefix}high_{n}") for n in axes])
+    reach = (chord * 1.000001) ** 2
+    met = (cells.withColumn("o___cell", F.explode(_surface_offsets(F.col("__cell"), edge))).join(other, [*part, "o___cell"])
+           .where(_gap(*box(""), *box("o_")) <= reach))
+    close = lambda a, b: sum((a[n] - b[n]) ** 2 for n in axes) <= (chord * 0.999999) ** 2
+    met = write_and_reload(met.withColumn("linked", F.exists("outer", lambda a: F.exists("o_outer", lambda b: close(a, b)))).drop("outer", "o_outer"), "cell-pairs")
+    open_pairs = met.where("NOT linked")
+
+    def near(own: str, far: str, name: str) -> DataFrame:
+        points = core.select(*part, F.col("__cell").alias(f"{own}__cell"), "__at", F.struct(F.col(la).alias("la"), F.col(lo).alias("lo")).alias(name)).distinct()
+        at = [F.col("__at")[n] for n in axes]
+        return open_pairs.join(points, [*part, f"{own}__cell"]).where(_gap(at, at, *box(far)) <= reach).select(*part, "node", "o_node", name)
+
+    a, b = F.col("a"), F.col("b")
+    found = (near("", "o_", "a").join(near("o_", "", "b"), [*part, "node", "o_node"])
+             .where(great_circle_m(a["la"], a["lo"], b["la"], b["lo"]) <= eps_m).select(*part, "node", "o_node").distinct())
+    links = met.where("linked").select(*part, "node", "o_node").unionByName(found)
+    return cells.select(*part, "__cell", "node"), links
+
+
 def dbscan(
     points: DataFrame,
     id_col: str,
@@ -96,35 +146,34 @@ def dbscan(
     smallest id among its core points; a non-core point near several clusters takes the
     smallest label.  Noise points and points without coordinates are left out.
 
-    Points with identical coordinates are first collapsed into one weighted location, so a
-    site where many points coincide costs one row in the pair join instead of all its pairs.
+    Points are placed in cells so small that all points of a cell are neighbours.  A cell with
+    ``min_points`` points needs no counting, and connected groups are groups of cells.  Distances
+    are only measured from the few points of other cells, so the work does not grow with the
+    square of the points at a busy site.
     Returns ``partition_by..., id, lat, lon, cluster, is_core``.
     """
     part = list(partition_by)
     la, lo = coords
-    # The points are materialized once: they are joined back to their collapsed locations on the
-    # coordinates, and coordinates computed twice (e.g. averages) may differ in the last bit.
-    pts = reliable_checkpoint(points.select(*part, id_col, la, lo).where(F.col(la).isNotNull() & F.col(lo).isNotNull()))
-    locs = pts.groupBy(*part, la, lo).agg(F.count(F.lit(1)).alias("w"), F.min(id_col).alias("loc"))
-    locs = reliable_checkpoint(locs)
-    right = locs.select(*part, F.col("loc").alias("nbr"), F.col("w").alias("nw"),
-                        F.col(la).alias("__rla"), F.col(lo).alias("__rlo"))
-    pairs = radius_join(locs.select(*part, "loc", la, lo), right, eps_m, part,
-                        left_coords=(la, lo), right_coords=("__rla", "__rlo"))
-    pairs = reliable_checkpoint(pairs.select(*part, "loc", "nbr", "nw"))
-    density = pairs.groupBy(*part, "loc").agg(F.sum("nw").alias("__n"))
-    core = density.where(F.col("__n") >= min_points).select(*part, "loc")
-    core_edges = (pairs.join(core, on=[*part, "loc"], how="left_semi")
-                  .join(core.withColumnRenamed("loc", "nbr"), on=[*part, "nbr"], how="left_semi")
-                  .where(F.col("loc") != F.col("nbr"))
-                  .select(*part, F.col("loc").alias("src"), F.col("nbr").alias("dst")))
-    comp = connected_components(core_edges, core, part, "loc")
-    core_labels = comp.select(*part, "loc", F.col("label").alias("cluster"), F.lit(True).alias("is_core"))
-    border = (pairs.join(core, on=[*part, "loc"], how="left_anti")
-              .join(comp.select(*part, F.col("loc").alias("nbr"), "label"), on=[*part, "nbr"], how="inner")
-              .groupBy(*part, "loc").agg(F.min("label").alias("cluster"))
-              .withColumn("is_core", F.lit(False)))
-    labelled = core_labels.unionByName(border)
-    loc_of = pts.join(locs.select(*part, la, lo, "loc"), on=[*part, la, lo], how="inner")
-    return loc_of.join(labelled, on=[*part, "loc"], how="inner").select(
-        *part, id_col, la, lo, "cluster", "is_core")
+    edge = chord_for_distance(eps_m) / math.sqrt(3) * 0.999999
+    # The points are materialized: they are joined back to their locations on the coordinates, and
+    # coordinates computed twice (e.g. averages) may differ in the last bit.
+    pts = write_and_reload(points.select(*part, id_col, la, lo).where(F.col(la).isNotNull() & F.col(lo).isNotNull())
+                           .withColumn("__cell", grid_cell(F.col(la), F.col(lo), edge)), "points")
+    locs = pts.groupBy(*part, "__cell", la, lo).agg(F.count(F.lit(1)).alias("__w"))
+    full = locs.groupBy(*part, "__cell").agg((F.sum("__w") >= min_points).alias("__full"))
+    locs = write_and_reload(locs.join(full, [*part, "__cell"]), "locations")
+    right = locs.select(*part, "__w", F.col(la).alias("__rla"), F.col(lo).alias("__rlo"))
+    counted = (radius_join(locs.where("NOT __full").select(*part, la, lo), right, eps_m, part, right_coords=("__rla", "__rlo"), left_coords=coords)
+               .groupBy(*part, la, lo).agg(F.sum("__w").alias("__n")).where(F.col("__n") >= min_points).select(*part, la, lo, F.lit(True).alias("__counted")))
+    locs = locs.join(counted, [*part, la, lo], "left").select(*part, la, lo, (F.col("__full") | F.coalesce("__counted", F.lit(False))).alias("is_core"))
+    pts = write_and_reload(pts.join(locs, [*part, la, lo]), "core-points")
+    core = pts.where("is_core")
+    cells, links = linked_cells(core, part, id_col, coords, eps_m, edge)
+    both = F.explode(F.array(F.struct(F.col("node").alias("src"), F.col("o_node").alias("dst")), F.struct(F.col("o_node").alias("src"), F.col("node").alias("dst"))))
+    comp = connected_components(reliable_checkpoint(links.select(*part, both.alias("e")).select(*part, "e.*")), cells, part, "node")
+    core = core.join(cells.join(comp, [*part, "node"]).select(*part, "__cell", F.col("label").alias("cluster")), [*part, "__cell"])
+    sites = core.select(*part, "cluster", F.col(la).alias("__rla"), F.col(lo).alias("__rlo")).distinct()
+    border = (radius_join(pts.where("NOT is_core").select(*part, la, lo).distinct(), sites, eps_m, part, right_coords=("__rla", "__rlo"), left_coords=coords)
+              .groupBy(*part, la, lo).agg(F.min("cluster").alias("cluster")))
+    out = [*part, id_col, la, lo, "cluster", "is_core"]
+    return core.select(*out).unionByName(pts.where("NOT is_core").join(border, [*part, la, lo]).select(*out))

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tessera.operators.geo import dbscan, radius_join
 from tessera.plans import hotspots as H
 from tessera.plans.accidents import clean_accidents
+from tessera.sources import storage
 
 EARTH_M = 6_371_009.0
 
@@ -68,6 +70,21 @@ def test_dbscan_counts_coincident_points_and_labels_border_points(spark):
     assert got == {**core, "q": ("p0", False), "b": ("p0", False)}
 
 
+def test_dbscan_of_a_busy_site_stores_no_pairs_of_points(spark):
+    # Made-up points: 3000 different places within 60 m, and a sparse street of points 10 to 110 m apart.
+    rng = np.random.default_rng(3)
+    lat = np.concatenate([rng.uniform(0, 0.0005, 3000), np.full(60, 0.002)])
+    lon = np.concatenate([rng.uniform(0, 0.0005, 3000), np.cumsum(rng.uniform(0.0001, 0.001, 60))])
+    ids = [f"{i:05}" for i in rng.permutation(3060)]
+    rows = list(zip(ids, (lat + 10).tolist(), (lon + 20).tolist()))
+    folder = storage.checkpoint_root(spark).removeprefix("file:")
+    stored = lambda: sum(p.stat().st_size for p in Path(folder).rglob("*") if p.is_file())
+    before = stored()
+    got = {r.id: (r.cluster, r.is_core) for r in dbscan(spark.createDataFrame(rows, "id string, latitude double, longitude double"), "id", 75.0, 3).collect()}
+    assert stored() - before < 5_000_000
+    assert got == _brute_dbscan(ids, [r[1] for r in rows], [r[2] for r in rows], 75.0, 3)
+
+
 def test_radius_join_equals_brute_force(spark, sf001):
     acc = clean_accidents(spark, sf001)
     cents = H.centroids_of(H.yearly_clusters(acc))
