@@ -1,12 +1,12 @@
 """Shape and colour features of segmented images, computed on a long pixel table.
 
 An image arrives as one row with flat row-major channel arrays; :func:`pixel_table` turns it into
-rows ``(image_id, row, col, ...)``.  From there every step is a relational one:
+rows ``(image_id, row, col, ...)``.  From there the steps are relational:
 
 * neighbour tests and runs use windows partitioned by one image *row* or one image *column*, so
   a window never holds more than one line of pixels, however large the image;
 * per-image features are aggregates grouped by ``image_id`` (partial aggregation first);
-* the superpixel segmentation joins pixels to nearby cluster centres on grid cells.
+* the superpixel segmentation alone works on whole image rows, many images side by side.
 
 Shape features use mask pixels only, which keeps the volume to the lesion's area.
 """
@@ -14,13 +14,15 @@ Shape features use mask pixels only, which keeps the volume to the lesion's area
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.color import ROTATIONS, rgb_to_hsv, rgb_to_lab
+from tessera.functions.color import ROTATIONS, lab_array, rgb_to_hsv, rgb_to_lab
 from tessera.operators.ranking import ordered_running
-from tessera.sources.storage import reliable_checkpoint
 
 ID = "image_id"
 
@@ -223,49 +225,72 @@ def hsv_pixels(px: DataFrame) -> DataFrame:
     return px.where(F.col("m") == 1).select(ID, "row", "col", h.alias("h"), s.alias("s"), v.alias("v"))
 
 
-def superpixels(cropped: DataFrame, n_segments: int = 250, compactness: float = 50.0, rounds: int = 5) -> DataFrame:
-    """Compact superpixels by k-means in (L*a*b*, position) space, seeded on a regular grid.
-
+def _nearest_centres(lab: np.ndarray, place: np.ndarray, step: float, compactness: float, rounds: int) -> np.ndarray:
+    """Home cell (i, j) of each pixel's centre after k-means in colour and position; see :func:`superpixels`."""
+    features = np.concatenate([lab, place], axis=1)
+    weights = np.array([1.0, 1.0, 1.0, (compactness / step) ** 2, (compactness / step) ** 2])
+    cell = np.floor(place / step).astype(np.int64)
+    # A frame of empty cells around the grid spares the tests at its edges.
+    wide, high = cell.max(axis=0)[::-1] + 3
+    own = (cell[:, 0] + 1) * wide + cell[:, 1] + 1
+    home = own
+    for turn in range(rounds + 1):
+        if turn:
+            best = np.full(len(own), np.inf)
+            home = own.copy()
+            for near in [a * wide + b for a in (-1, 0, 1) for b in (-1, 0, 1)]:
+                distance = sum(w * (features[:, k] - centres[k][own + near]) ** 2 for k, w in enumerate(weights))
+                closer = distance < best
+                best[closer], home[closer] = distance[closer], own[closer] + near
+        size = np.bincount(home, minlength=wide * high).astype(float)
+        # Cells without a centre are infinitely far away.
+        centres = [np.where(size > 0, np.bincount(home, f, wide * high) / np.maximum(size, 1), np.inf) for f in features.T]
+    return np.stack([home // wide - 1, home % wide - 1], axis=1)
+
+
+def superpixels(images: DataFrame, n_segments: int = 250, compactness: float = 50.0, rounds: int = 5) -> DataFrame:
+    """Pixels of each lesion's bounding box, as :func:`crop` gives them, with their superpixel ``segment``.
+
+    Compact superpixels by k-means in (L*a*b*, position) space, seeded on a regular grid.
     Grid step S = sqrt(box area / n_segments); each centre keeps its home grid cell, and in each
     round a pixel picks, among the centres homed in its own and the 8 surrounding cells, the one
     minimising dLab² + (dxy / S)²·compactness².  Centres are then moved to their pixels' means.
-    The centres table (small) is replicated to the 9 cells instead of the pixels, and the pixel
-    side is partitioned once by (image, cell), so each round shuffles centres only.
-    Returns image_id, row, col, segment (an id unique within the image).
+    An image is one row and is segmented where it lies, so no pixel is ever shuffled.
+    Returns image_id, row, col, r, g, b, m, segment (an id unique within the image).
     """
-    lab = rgb_to_lab(F.col("r"), F.col("g"), F.col("b"))
-    step = F.sqrt(F.col("box_height") * F.col("box_width") / float(n_segments))
-    px = cropped.select(ID, "row", "col", lab[0].alias("L"), lab[1].alias("A"), lab[2].alias("B"),
-                        F.greatest(step, F.lit(1.0)).alias("S"))
-    px = px.withColumns({"ci": F.floor(F.col("row") / F.col("S")).cast("int"),
-                         "cj": F.floor(F.col("col") / F.col("S")).cast("int")})
-    px = reliable_checkpoint(px.repartition(ID, "ci", "cj"))
-    feats = ["L", "A", "B", "row", "col"]
-    centres = px.groupBy(ID, "ci", "cj").agg(*[F.avg(c).alias(f"c{c}") for c in feats])
-    centres = reliable_checkpoint(centres.select(ID, F.col("ci").alias("gi"), F.col("cj").alias("gj"),
-                                                 *[f"c{c}" for c in feats]))
-    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    m2 = compactness * compactness
-    assigned = None
-    for _ in range(rounds):
-        spread = (centres.select("*", F.explode(offsets).alias("o"))
-                  .select(ID, (F.col("gi") + F.col("o.di")).alias("ci"), (F.col("gj") + F.col("o.dj")).alias("cj"),
-                          "gi", "gj", *[f"c{c}" for c in feats]))
-        pairs = px.join(spread, [ID, "ci", "cj"])
-        d = (F.pow(F.col("L") - F.col("cL"), 2) + F.pow(F.col("A") - F.col("cA"), 2) + F.pow(F.col("B") - F.col("cB"), 2)
-             + (F.pow(F.col("row") - F.col("crow"), 2) + F.pow(F.col("col") - F.col("ccol"), 2)) / (F.col("S") ** 2) * m2)
-        best = pairs.groupBy(ID, "ci", "cj", "row", "col", "L", "A", "B").agg(
-            F.min(F.struct(d.alias("d"), F.col("gi"), F.col("gj"))).alias("w"))
-        assigned = best.select(ID, "row", "col", "L", "A", "B", F.col("w.gi").alias("gi"), F.col("w.gj").alias("gj"))
-        centres = reliable_checkpoint(assigned.groupBy(ID, "gi", "gj").agg(*[F.avg(c).alias(f"c{c}") for c in feats]))
-    return assigned.select(ID, "row", "col", (F.col("gi") * 100000 + F.col("gj")).cast("long").alias("segment"))
-
-
-def segment_colours(cropped: DataFrame, segments: DataFrame) -> DataFrame:
+    kind = images.schema[ID].dataType.simpleString()
+    rows = images.where(F.col("acquisition").isNotNull() & F.col("mask").isNotNull()).select(
+        ID, F.col("acquisition.pixels_x").alias("width"), "red", "green", "blue", "mask")
+    # Images are dealt out anew, since files hold many of them and segmenting takes longer than reading.
+    rows = rows.repartition(int(images.sparkSession.conf.get("spark.sql.shuffle.partitions")), ID)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                width, mask = batch.column("width")[i].as_py(), batch.column("mask")[i].values.to_numpy(zero_copy_only=False)
+                at = np.flatnonzero(mask == 1)
+                if not len(at):
+                    continue
+                (top, bottom), (left, right) = [(int(v.min()), int(v.max()) + 1) for v in (at // width, at % width)]
+                row, col = (v.ravel() for v in np.mgrid[0:bottom - top, 0:right - left])
+                spot = (row + top) * width + col + left
+                inside = spot < len(mask)
+                row, col, spot = row[inside], col[inside], spot[inside]
+                m = mask[spot]
+                rgb = [np.where(m == 1, batch.column(c)[i].values.to_numpy(zero_copy_only=False)[spot], 0).astype(np.int32) for c in ("red", "green", "blue")]
+                step = max(math.sqrt((bottom - top) * (right - left) / n_segments), 1.0)
+                home = _nearest_centres(lab_array(*rgb), np.stack([row, col], axis=1).astype(float), step, compactness, rounds)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column(ID)[i].as_py()] * len(spot), batch.column(ID).type), *[pa.array(v.astype(np.int32)) for v in (row, col, *rgb, m)],
+                     pa.array(home[:, 0] * 100000 + home[:, 1])], names=[ID, "row", "col", "r", "g", "b", "m", "segment"])
+
+    return rows.mapInArrow(run, f"{ID} {kind}, row int, col int, r int, g int, b int, m int, segment bigint")
+
+
+def segment_colours(segments: DataFrame) -> DataFrame:
     """Area and mean r, g, b of each segment over its lesion pixels (segments without lesion drop out)."""
-    p = cropped.where(F.col("m") == 1).join(segments, [ID, "row", "col"])
-    return p.groupBy(ID, "segment").agg(F.count(F.lit(1)).alias("area"),
-                                        *[F.avg(c).alias(c) for c in ("r", "g", "b")])
+    return segments.where(F.col("m") == 1).groupBy(ID, "segment").agg(F.count(F.lit(1)).alias("area"),
+                                                                      *[F.avg(c).alias(c) for c in ("r", "g", "b")])
 
 
 def with_hsv(df: DataFrame, r: str = "r", g: str = "g", b: str = "b") -> DataFrame:

@@ -9,6 +9,7 @@ colour features work on the lesion's bounding box with the background blacked ou
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,13 +165,14 @@ def pixel_hsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Colours:
-    """Cropped pixels, their superpixels and per-segment colours of one image table."""
+    """Superpixels of the cropped pixels and per-segment colours of one image table."""
 
     def __init__(self, imgs: DataFrame, n_segments: int = 250, compactness: float = 50.0, rounds: int = 5):
-        box = im.bounds(im.mask_pixels(imgs))
-        self.cropped = storage.reliable_checkpoint(im.crop(im.pixel_table(imgs), box))
-        self.segments = im.superpixels(self.cropped, n_segments, compactness, rounds)
-        self.regions = storage.reliable_checkpoint(im.segment_colours(self.cropped, self.segments))
+        self.segments = im.superpixels(imgs, n_segments, compactness, rounds)
+
+    @cached_property
+    def regions(self) -> DataFrame:
+        return storage.write_and_reload(im.segment_colours(self.segments), "region-colours")
 
     def features(self) -> DataFrame:
         """Population SD of segment hue, saturation and value, and the midpoint IQR of value."""
@@ -183,7 +185,7 @@ class Colours:
 
 def superpixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Superpixel label of every pixel of each lesion's bounding box."""
-    return Colours(images(spark, data_dir)).segments
+    return Colours(images(spark, data_dir)).segments.select("image_id", "row", "col", "segment")
 
 
 def region_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,8 +214,9 @@ def class_color_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_distance_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max − min CIEDE2000 distance from each superpixel's mean colour to the lesion's mean colour."""
-    c = Colours(images(spark, data_dir))
-    whole = (c.cropped.where(F.col("m") == 1).groupBy("image_id")
+    imgs = images(spark, data_dir)
+    c = Colours(imgs)
+    whole = (im.pixel_table(imgs).where(F.col("m") == 1).groupBy("image_id")
              .agg(*[F.avg(x).alias(f"i{x}") for x in ("r", "g", "b")]))
     pairs = im.with_lab(im.with_lab(c.regions.join(whole, "image_id"), "r", "g", "b", "s_"), "ir", "ig", "ib", "i_")
     dist = with_ciede2000(pairs, ("s_L", "s_A", "s_B"), ("i_L", "i_A", "i_B"), "delta_e").select("image_id", "delta_e")

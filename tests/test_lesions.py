@@ -176,3 +176,17 @@ def test_border_segments_match_plain_version(spark):
         got[r.image_id, r.slice, r.part] = (r.pixels, pytest.approx(r.share))
     assert got == {(f"T{k}", *key): v for k, m in enumerate(masks) for key, v in _plain_border_segments(m).items()}
     assert len({key[0] for key in got}) == 2 and any(v[1] != 0.0 for v in got.values())
+
+
+def test_superpixels_cover_the_cropped_lesion_without_shuffling_pixels(spark, sf0001):
+    found = im.superpixels(L.images(spark, sf0001))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("MapInArrow") < plan.index("Exchange")
+    pixels = [tuple(r) for r in found.drop("segment").collect()]
+    assert sorted(pixels) == sorted((r.image_id, r.row, r.col, r.r, r.g, r.b, r.m) for r in L.mask_crop(spark, sf0001).collect())
+    # An image of 20 x 20 pixels, half black and half white, in about 4 pieces: none crosses the edge in colour.
+    halves = [0 if i % 20 < 9 else 255 for i in range(400)]
+    one = spark.createDataFrame([("a", (20, 20), halves, halves, halves, [1] * 400)],
+                                "image_id string, acquisition struct<pixels_x:int,pixels_y:int>, red array<smallint>, green array<smallint>, blue array<smallint>, mask array<tinyint>")
+    colours = im.segment_colours(im.superpixels(one, n_segments=4)).collect()
+    assert len(colours) == 4 and {r.r for r in colours} == {0.0, 255.0} and sum(r.area for r in colours) == 400
