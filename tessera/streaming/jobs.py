@@ -83,7 +83,7 @@ def weekly_from_current(cur: DataFrame) -> DataFrame:
 # Jobs over the study tables: (spark, data_dir) → final table after the whole input is streamed.
 
 
-def accident_daily_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def accident_daily_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct and fatal accidents per district and day, maintained from a stream of accident rows."""
     sink, ckpt = runner.job_folders(spark, "accident_daily_stream")
     stream = daily_accident_counts(runner.stream_table(spark, data_dir, "accidents", max_files_per_trigger))

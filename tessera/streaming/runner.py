@@ -19,16 +19,23 @@ from pyspark.sql import types as T
 from tessera.sources import storage
 from tessera.sources.tables import SCHEMAS, table_path
 
+BATCH_BYTES = 256 << 20
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a study table as a stream with its declared schema.
 
+    A micro-batch takes as many files as given, or else ``BATCH_BYTES`` of them: every batch writes
+    all state partitions and the keys that it changed, whatever the size of its files.
+
     A table stored as a folder of files streams file by file; a table stored as one file is
     picked out of its folder by name, since a stream source must be a folder.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(data_dir, name)
     fs, jpath = storage.hadoop_fs(spark, path)
     if fs.getFileStatus(jpath).isDirectory():
