@@ -99,7 +99,7 @@ def weekly_cases_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
     return weekly_from_current(runner.current_rows(spark, sink, ["report_date", "region_code"], CASES_SCHEMA))
 
 
-def tweet_token_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def tweet_token_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Token occurrences and documents per task, maintained from a stream of tweets."""
     sink, ckpt = runner.job_folders(spark, "tweet_token_stream")
     stream = token_frequencies(runner.stream_table(spark, data_dir, "tweets", max_files_per_trigger))

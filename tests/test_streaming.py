@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import accidents as A
 from tessera.plans import tweets as TW
-from tessera.sources import loads
+from tessera.sources import loads, storage
 from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming import jobs as J
 from tessera.streaming import runner
@@ -114,3 +114,16 @@ def test_yearly_load_is_idempotent_and_resumes(spark, sf001):
 def test_yearly_load_job_matches_sql_on_odd_rows(spark, data_root):
     d = os.path.join(data_root, "odd")
     assert_matches(A.accident_yearly_load(spark, d), d, A.ACCIDENT_YEARLY_LOAD_SQL)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    # Made-up tweets, one per file.
+    row = {"task": "hate", "split": "train", "line_no": 1, "text": "a word"}
+    rows = [tuple({**row, "tweet_id": i}.get(f.name) for f in SCHEMAS["tweets"]) for i in range(6)]
+    spark.createDataFrame(rows, SCHEMAS["tweets"]).repartition(6, "tweet_id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "tweets.parquet"))
+    runs = lambda: {d for d in storage.list_dirs(spark, storage.run_dir(spark)) if d.startswith("tweet_token_stream")}
+    before = runs()
+    got = {(r.token, r["count"], r.documents) for r in J.tweet_token_stream(spark, str(tmp_path)).collect()}
+    (run,) = runs() - before
+    assert got == {("a", 6, 6), ("word", 6, 6)}
+    assert len([d for d in storage.list_dirs(spark, f"{storage.run_dir(spark)}/{run}/table") if d.startswith("batch_id=")]) == 1
