@@ -91,7 +91,7 @@ def accident_daily_stream(spark: SparkSession, data_dir: str, max_files_per_trig
     return runner.current_rows(spark, sink, ["local_authority_district", "accident_date"], DAILY_SCHEMA)
 
 
-def weekly_cases_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def weekly_cases_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly confirmed cases per region from a stream of case deliveries, revisions replacing."""
     sink, ckpt = runner.job_folders(spark, "case_reports_stream")
     stream = current_case_reports(runner.stream_table(spark, data_dir, "case_reports", max_files_per_trigger))
