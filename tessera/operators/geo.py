@@ -55,30 +55,38 @@ def connected_components(edges: DataFrame, nodes: DataFrame, key: Sequence[str],
     """Label every node with the smallest node id of its component.
 
     ``edges`` has columns ``key..., src, dst`` (both directions present); ``nodes`` has
-    ``key..., <node>``.  Each round takes the minimum label over neighbours, then jumps each
-    label to its own label (pointer jumping), which shortens chains quickly.  Every round is
-    checkpointed to the shared checkpoint folder, so lineage stays short and a lost executor
-    costs one round.  Raises if the labels have not settled after ``max_rounds``.
+    ``key..., <node>``.  In each round every node points to its smallest neighbour, pointers are
+    followed to their ends, and each such tree becomes one node.  Only edges between trees are
+    left for the next round, so rounds are few and quickly get smaller, however long a chain is.
+    Every step is written as a table and read back, so a lost executor costs one step.  A checkpoint
+    would hand on what Spark knows about its columns, and planning would take longer with each
+    step.  Raises if edges are left after ``max_rounds``.
     """
     k = list(key)
-    labels = nodes.select(*k, F.col(node).alias("id"), F.col(node).alias("label"))
-    labels = reliable_checkpoint(labels)
-    e = edges.select(*k, "src", "dst")
+    links, levels = edges.select(*k, "src", "dst").where(F.col("src") != F.col("dst")), []
     for _ in range(max_rounds):
-        nbr = (e.join(labels.select(*k, F.col("id").alias("dst"), F.col("label").alias("nl")), on=[*k, "dst"])
-               .groupBy(*k, "src").agg(F.min("nl").alias("nl")))
-        step = (labels.join(nbr.withColumnRenamed("src", "id"), on=[*k, "id"], how="left")
-                .select(*k, "id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = (step.join(step.select(*k, F.col("id").alias("label"), F.col("label").alias("jl")),
-                          on=[*k, "label"], how="left")
-                .select(*k, "id", F.least("label", F.coalesce("jl", "label")).alias("label")))
-        jump = reliable_checkpoint(jump)
-        changed = (jump.join(labels.select(*k, "id", F.col("label").alias("old")), on=[*k, "id"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            return labels.select(*k, F.col("id").alias(node), "label")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+        if links.isEmpty():
+            break
+        up = links.groupBy(*k, F.col("src").alias("id")).agg(F.min("dst").alias("up")).select(*k, "id", F.least("id", "up").alias("up"))
+        up = write_and_reload(up.withColumn("moved", F.lit(True)), "component-pointers")
+        while not up.where("moved").isEmpty():
+            further = up.select(*k, F.col("id").alias("up"), F.col("up").alias("next"))
+            up = write_and_reload(up.join(further, [*k, "up"]).select(*k, "id", F.col("next").alias("up"), (F.col("next") != F.col("up")).alias("moved")),
+                                  "component-pointers")
+        up = up.drop("moved")
+        levels.append(up)
+        for end in ("src", "dst"):
+            links = links.join(up.withColumnRenamed("id", end), [*k, end]).drop(end).withColumnRenamed("up", end)
+        links = write_and_reload(links.where(F.col("src") != F.col("dst")).distinct(), "component-links")
+    else:
+        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    # Later rounds have few trees, so they are put together before the nodes are looked up.
+    ends = nodes.select(*k, F.col(node).alias("id"), F.col(node).alias("up")).limit(0)
+    for up in reversed(levels):
+        ends = (up.join(ends.select(*k, F.col("id").alias("up"), F.col("up").alias("end")), [*k, "up"], "left")
+                .select(*k, "id", F.coalesce("end", "up").alias("up")))
+    return (nodes.join(ends.withColumnRenamed("id", node), [*k, node], "left")
+            .select(*k, node, F.coalesce("up", node).alias("label")))
 
 
 def _surface_offsets(cell: Column, edge: float) -> Column:

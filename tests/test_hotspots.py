@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators.geo import dbscan, radius_join
+from tessera.operators.geo import connected_components, dbscan, radius_join
 from tessera.plans import hotspots as H
 from tessera.plans.accidents import clean_accidents
 from tessera.sources import storage
@@ -85,6 +85,16 @@ def test_dbscan_of_a_busy_site_stores_no_pairs_of_points(spark):
     assert got == _brute_dbscan(ids, [r[1] for r in rows], [r[2] for r in rows], 75.0, 3)
 
 
+def test_connected_components_settle_in_few_rounds(spark):
+    # Made-up graph: a chain of 300 nodes in random order, a star whose centre comes last, and a node alone.
+    order = np.random.default_rng(5).permutation(300).tolist()
+    pairs = [*zip(order, order[1:]), *[(399, leaf) for leaf in range(300, 399)]]
+    edges = spark.createDataFrame([*pairs, *[(b, a) for a, b in pairs]], "src long, dst long")
+    nodes = spark.range(401).withColumnRenamed("id", "n")
+    got = {r.n: r.label for r in connected_components(edges, nodes, [], "n", max_rounds=6).collect()}
+    assert got == {**{n: 0 for n in range(300)}, **{n: 300 for n in range(300, 400)}, 400: 400}
+
+
 def test_radius_join_equals_brute_force(spark, sf001):
     acc = clean_accidents(spark, sf001)
     cents = H.centroids_of(H.yearly_clusters(acc))
