@@ -6,9 +6,11 @@ Only model-sized results reach the driver: level lists, Gram matrices and one ro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import (
@@ -171,24 +173,95 @@ def ols(df: DataFrame, response: Column, predictors: dict[str, Column], intercep
     sse = float(max(yty - 2 * beta @ xty + beta @ xtx @ beta, 0.0))
     ybar = (m[0, k] / n) if intercept and n else 0.0
     sst = float(yty - n * ybar * ybar) if intercept else float(yty)
+    return _fit_table(df.sparkSession, names or terms, beta, np.diag(pinv), aliased, n, rank, sse, sst, intercept)
+
+
+def _fit_table(spark: SparkSession, names: Sequence[str], beta: np.ndarray, variances: np.ndarray, aliased: Sequence[bool], n: int, rank: int,
+               sse: float, sst: float, intercept: bool = True) -> tuple[DataFrame, dict]:
+    """Coefficient table and statistics of a fit; ``variances`` are those of the coefficients for errors of variance 1."""
     dof_resid = n - rank
     sigma2 = sse / dof_resid if dof_resid > 0 else float("nan")
-    se = np.sqrt(np.maximum(np.diag(pinv) * sigma2, 0.0))
+    se = np.sqrt(np.maximum(variances * sigma2, 0.0))
     r2 = 1 - sse / sst if sst > 0 else float("nan")
     dof_model = rank - (1 if intercept else 0)
     adj = 1 - (1 - r2) * (n - (1 if intercept else 0)) / dof_resid if dof_resid > 0 else float("nan")
     f_stat = ((sst - sse) / dof_model) / sigma2 if dof_model > 0 and sigma2 > 0 else float("nan")
     tcrit = t_quantile(0.975, dof_resid) if dof_resid > 0 else float("nan")
-    null_space = aliased
     rows = []
-    for i, term in enumerate(names or terms):
+    for i, term in enumerate(names):
         b, s = float(beta[i]), float(se[i])
         t = b / s if s > 0 else float("nan")
         p = t_two_sided(t, dof_resid) if s > 0 and dof_resid > 0 else None
-        rows.append((term, b, s, t, p, b - tcrit * s, b + tcrit * s, r2, adj, f_stat, n, bool(null_space[i])))
+        rows.append((term, b, s, t, p, b - tcrit * s, b + tcrit * s, r2, adj, f_stat, n, bool(aliased[i])))
     stats = {"n": n, "rank": rank, "sse": sse, "sst": sst, "r2": r2, "adj_r2": adj, "f_stat": f_stat,
              "f_p_value": f_sf(f_stat, dof_model, dof_resid) if dof_model > 0 and dof_resid > 0 else None}
     schema = ("term string, coef double, std_err double, t double, p_value double, ci_low double, "
               "ci_high double, r2 double, adj_r2 double, f_stat double, n bigint, aliased boolean")
-    spark = df.sparkSession
     return spark.createDataFrame(rows, schema), stats
+
+
+def ols_by_group(df: DataFrame, response: Column, predictors: dict[str, Column], group: str, label: str,
+                 rcond: float = 1e-10) -> tuple[DataFrame, dict]:
+    """``ols`` with an intercept, one indicator ``label[value]`` per value of ``group`` but the first, and ``predictors``.
+
+    Indicators are never multiplied out: within groups, deviations from the group's means give the
+    other coefficients, and the means give each group's effect.  So one pass adds up a few figures a
+    group, and the work grows with the groups, not with their square.  As in ``ols``, aliased terms
+    share their effect in the way that keeps the coefficients smallest, each in units of its column.
+    """
+    cols, k = [*[c.cast("double") for c in predictors.values()], response.cast("double")], len(predictors)
+    xs = [f"__x{i}" for i in range(k + 1)]
+    design = df.select(group, *[c.alias(x) for c, x in zip(cols, xs)])
+    whole = reduce(and_, [F.col(x).isNotNull() & ~F.isnan(x) for x in xs])
+    design = design.select(group, *[F.when(whole, F.col(x)).alias(x) for x in xs])
+    pairs = [(i, j) for i in range(k + 1) for j in range(i + 1)]
+    found = design.groupBy(group).agg(F.count(xs[0]).alias("n"), *[F.avg(x) for x in xs], *[F.covar_pop(xs[i], xs[j]) for i, j in pairs]).orderBy(group).collect()
+    levels = [r[0] for r in found]
+    figures = np.array([[v or 0.0 for v in r[1:]] for r in found], float).reshape(len(found), 2 + k + len(pairs))
+    size, means = figures[:, 0], figures[:, 1:k + 2]
+    within = np.zeros((k + 1, k + 1))
+    for (i, j), total in zip(pairs, size @ figures[:, k + 2:]):
+        within[i, j] = within[j, i] = total
+    n, centres, squares = int(size.sum()), means[:, :k], np.diag(within)[:k] + size @ means[:, :k] ** 2
+    scale = np.where(squares > 0, 1 / np.sqrt(np.where(squares > 0, squares, 1.0)), 0.0)
+    g = within[:k, :k] * np.outer(scale, scale)
+    inverse = np.linalg.pinv(g, rcond=rcond, hermitian=True) * np.outer(scale, scale)
+    slopes = inverse @ within[:k, k]
+    spread, axes = np.linalg.eigh(g)
+    free = (axes * scale[:, None])[:, (spread <= rcond * max(spread.max(initial=0.0), rcond)) & (np.abs(axes * scale[:, None]).sum(axis=0) > 0)]
+
+    # One solution: effects relative to the first group, or to 0 if that has no complete row.
+    full = size > 0
+    share = np.where(full, 1 / np.where(full, size, 1.0), 0.0)
+    based = bool(len(full)) and bool(full[0])
+
+    def terms(effects: np.ndarray, others: np.ndarray) -> np.ndarray:
+        first = effects[:1] if based else np.zeros((1, effects.shape[1]))
+        return np.vstack([first, np.where(full[1:, None], effects[1:] - first, 0.0), others])
+
+    beta = terms((means[:, k] - centres @ slopes)[:, None], slopes[:, None])[:, 0]
+    # Ways to change the coefficients without changing the fit.
+    ways = terms(-centres @ free, free)
+    if n and not based:
+        ways = np.hstack([ways, np.concatenate([[1.0], -full[1:].astype(float), np.zeros(k)])[:, None]])
+    weight = np.concatenate([[float(n)], size[1:], squares])[:, None]
+    back = ways @ np.linalg.pinv(ways.T @ (weight * ways), hermitian=True)
+    beta = beta - back @ ((weight * ways).T @ beta)
+
+    pull = weight * ways
+    on_groups = np.vstack([pull[:1] - pull[1:len(size)].sum(axis=0) if based else 0 * pull[:1], pull[1:len(size)]])
+    on_slopes = inverse @ (pull[len(pull) - k:] - centres.T @ on_groups)
+    shared = terms(on_groups * share[:, None] - centres @ on_slopes, on_slopes)
+    start = centres[:1] if based else np.zeros((1, k))
+    apart = np.vstack([start, centres[1:] - start])
+    own = np.concatenate([share[:1], np.where(full[1:], share[1:] + share[0], 0.0)]) + np.where(np.append(based, full[1:]), ((apart @ inverse) * apart).sum(axis=1), 0.0)
+    variances = np.concatenate([own, np.diag(inverse)]) - 2 * (shared * back).sum(axis=1) + ((back @ (pull.T @ shared)) * back).sum(axis=1)
+
+    aliased = np.concatenate([[n == 0], ~full[1:], _aliased_columns(np.where(np.abs(g) > rcond, g, 0.0))]).astype(bool)
+    if n and not based:
+        aliased[np.flatnonzero(full)[-1]] = True
+    explained = float(within[:k, k] @ slopes)
+    sst = float(within[k, k] + size @ (means[:, k] - (size @ means[:, k] / n if n else 0.0)) ** 2)
+    names = ["intercept", *[f"{label}[{level}]" for level in levels[1:]], *predictors]
+    return _fit_table(df.sparkSession, names, beta, variances, aliased, n, len(names) - int(aliased.sum()), max(float(within[k, k]) - explained, 0.0), sst)
+

@@ -283,13 +283,8 @@ def ols_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     The first region (sorted) is the reference level.  Population is constant within a region, so
     it is aliased with the dummies; the pseudo-inverse still fits and reports it.
     """
-    p = panel_frame(spark, data_dir)
-    levels = [r[0] for r in p.select("region_code").distinct().orderBy("region_code").collect()]
-    preds = {f"region[{lv}]": (F.col("region_code") == lv).cast("double") for lv in levels[1:]}
-    preds.update({c: F.col(c) for c in OLS_PREDICTORS})
-    preds["population"] = F.col("population")
-    table, _ = stats.ols(p, log_or_zero(F.col("confirmed_addition")), preds,
-                         names=["intercept", *preds])
+    predictors = {c: F.col(c) for c in [*OLS_PREDICTORS, "population"]}
+    table, _ = stats.ols_by_group(panel_frame(spark, data_dir), log_or_zero(F.col("confirmed_addition")), predictors, "region_code", "region")
     return table
 
 

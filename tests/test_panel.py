@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import stats
 from tessera.plans import panel as P
 from tests.oracle import assert_matches
 
@@ -83,6 +84,28 @@ def test_fixed_effects_flags_population_as_aliased(spark, sf001):
     assert not got["temperature_c"].aliased
 
 
+@pytest.mark.parametrize("first_is_empty", [False, True])
+def test_group_effects_match_indicator_columns(spark, first_is_empty):
+    rng = np.random.default_rng(3)
+    rows = [(f"g{g}", float(g * g + 5), a, None if first_is_empty and g == 0 or i == 7 else b, 2 * a + g, float(rng.normal() + g + a))
+            for g in range(5) for i in range(12) for a, b in [rng.normal(size=2).tolist()]]
+    df = spark.createDataFrame(rows, "g string, size double, a double, b double, double_a double, y double")
+    predictors = {c: F.col(c) for c in ("a", "b", "double_a", "size")}
+    indicators = {f"g[g{g}]": (F.col("g") == f"g{g}").cast("double") for g in range(1, 5)}
+    expected, measures = stats.ols(df, F.col("y"), indicators | predictors, names=["intercept", *indicators, *predictors])
+    got, own = stats.ols_by_group(df, F.col("y"), predictors, "g", "g")
+    for a, b in zip(got.collect(), expected.collect(), strict=True):
+        assert (a.term, a.n, a.aliased) == (b.term, b.n, b.aliased)
+        assert np.allclose(a[1:10], b[1:10], rtol=1e-6, atol=1e-9, equal_nan=True), (a, b)
+    assert own["rank"] == measures["rank"]
+
+
+def test_fixed_effects_take_many_regions(spark):
+    rows = spark.range(6000).select((F.col("id") % 2000).alias("g"), F.sin("id").alias("a"), F.cos(F.col("id") * 3).alias("y"))
+    table, measures = stats.ols_by_group(rows, F.col("y"), {"a": F.col("a")}, "g", "g")
+    assert table.count() == 2001 and measures["rank"] == 2001
+
+
 def test_qq_points_are_sorted_and_complete(spark, sf001):
     rows = P.qq_points(spark, sf001).orderBy("position").collect()
     n = P.panel_frame(spark, sf001).count()
