@@ -230,3 +230,11 @@ def test_tweet_ingest_positions(spark, sf001):
     m = got.merge(want, on="tweet_id", suffixes=("", "_w"))
     assert len(got) == len(want) == len(m)
     assert (m.position == m.position_w).all()
+
+
+def test_only_tokens_are_shuffled_for_hashed_features(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "b"]), (2, ["b"]), (3, []), (1, ["a"])], "doc long, tokens array<string>")
+    counts = textops.ngram_counts(docs, "doc", "tokens", (1, 2))
+    assert {(r.doc, r.ngram): r["count"] for r in counts.collect()} == {(1, "a"): 3, (1, "b"): 2, (1, "a b"): 2, (1, "b a"): 1, (2, "b"): 1}
+    plan = textops.hashed_features(counts, "doc")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
